@@ -61,26 +61,41 @@ def duck(data_dir: str, sql: str) -> pd.DataFrame:
         path = os.path.join(data_dir, f"{name}.parquet")
         if os.path.exists(path):
             con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
-    return con.execute(sql).df()
+    cur = con.execute(sql)
+    names = [d[0] for d in cur.description]
+    return pd.DataFrame(cur.fetchall(), columns=names, dtype=object)
+
+
+def _value(v):
+    import datetime
+    import decimal
+    if v is None or v is pd.NaT or (isinstance(v, float) and v != v):
+        return None
+    if isinstance(v, bool):
+        return v
+    if isinstance(v, decimal.Decimal):
+        v = float(v)
+    if isinstance(v, float):
+        v = round(v, 9)
+        return int(v) if v.is_integer() else v
+    if isinstance(v, (datetime.datetime, datetime.date)):
+        return v.isoformat()
+    if isinstance(v, (bytearray, memoryview)):
+        return bytes(v)
+    return v
 
 
 def _normal(df: pd.DataFrame) -> pd.DataFrame:
     out = df.copy()
     for c in out.columns:
         s = out[c]
-        if pd.api.types.is_float_dtype(s):
-            out[c] = s.round(9)
-        elif pd.api.types.is_datetime64_any_dtype(s):
-            out[c] = s.astype("datetime64[us]").astype(str).where(s.notna(), None)
-        elif pd.api.types.is_bool_dtype(s) or pd.api.types.is_integer_dtype(s):
-            out[c] = s.astype(object)
-        out[c] = out[c].map(lambda v: None if v is None or (isinstance(v, float) and pd.isna(v)) or v is pd.NaT else (v.isoformat() if hasattr(v, "isoformat") else (bytes(v) if isinstance(v, (bytearray, memoryview)) else v)))
+        out[c] = s.map(_value)
     return out
 
 
 def assert_same_rows(spark_df, expected: pd.DataFrame) -> None:
     """Compare a Spark result with reference rows as multisets, column names included."""
-    got = spark_df.toPandas()
+    got = pd.DataFrame([tuple(r) for r in spark_df.collect()], columns=spark_df.columns, dtype=object)
     assert list(got.columns) == list(expected.columns), (list(got.columns), list(expected.columns))
     g = _normal(got)
     e = _normal(expected)
