@@ -68,3 +68,9 @@ def netloc(url: Column) -> Column:
 
 def is_stop_domain(url: Column, profile: SiteProfile = DEFAULT_PROFILE) -> Column:
     return F.lower(netloc(url)).isin(*profile.stop_domains)
+
+
+def url_key(url: Column) -> Column:
+    """URL with scheme and host lower-cased, the rest unchanged: 'HTTP://WWW.X/a' and 'http://www.x/a' match."""
+    head = F.regexp_extract(url, r"^([^/]*//[^/]*)", 1)
+    return F.concat(F.lower(head), F.substr(url, F.length(head) + 1))
