@@ -33,7 +33,3 @@ def stop_domain_links(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct raw hrefs with their network location and stop-domain flag."""
     return cleaning.stop_domain_links(scanned(spark, data_dir))
 
-
-def validate_links(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rows that fail validation, each with the first failed check as its reason."""
-    return cleaning.quarantined_links(scanned(spark, data_dir))

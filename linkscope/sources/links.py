@@ -72,3 +72,7 @@ def links_scan(
     if with_row_key:
         cols.append(row_key(F.col("_metadata.file_path"), F.col("_metadata.row_index")).alias(ROW_KEY))
     return raw.select(*cols)
+
+
+# Reference SQL (DuckDB) over the view ``links``: the scanned link rows.
+LINK_ROWS_SQL = "SELECT page_dt, url, hed, is_top, is_splash, half FROM links"

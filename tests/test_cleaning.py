@@ -5,13 +5,15 @@ from conftest import assert_same_rows, duck
 from linkscope.functions.urls import url_host
 from linkscope.operators import cleaning
 from linkscope.plans import links as jobs
+from linkscope.plans import store as store_jobs
 
 
 @pytest.mark.parametrize("job,sql", [
     (jobs.clean_urls, cleaning.CLEANED_LINKS_SQL),
     (jobs.link_hosts, cleaning.LINK_HOSTS_SQL),
     (jobs.stop_domain_links, cleaning.STOP_DOMAIN_LINKS_SQL),
-    (jobs.validate_links, cleaning.QUARANTINED_LINKS_SQL),
+    (store_jobs.validate_links, cleaning.QUARANTINED_LINKS_SQL),
+    (store_jobs.migrate_legacy_links, cleaning.TYPED_LINKS_SQL),
 ])
 def test_against_reference_sql(spark, sf_mid, job, sql):
     assert_same_rows(job(spark, sf_mid), duck(sf_mid, sql))
@@ -19,7 +21,7 @@ def test_against_reference_sql(spark, sf_mid, job, sql):
 
 def test_odd_tables(spark, odd_dir):
     for job, sql in [(jobs.clean_urls, cleaning.CLEANED_LINKS_SQL), (jobs.link_hosts, cleaning.LINK_HOSTS_SQL),
-                     (jobs.validate_links, cleaning.QUARANTINED_LINKS_SQL)]:
+                     (store_jobs.validate_links, cleaning.QUARANTINED_LINKS_SQL)]:
         assert_same_rows(job(spark, odd_dir), duck(odd_dir, sql))
 
 
