@@ -20,6 +20,8 @@ _AUTHORITY = r"(?i)^(?:url:)?(?:https?|ftp|file)://([^/?#]*)"
 _HOST_PORT = r"^(\[[^\]]*\]|[^:]*)(:[0-9]*)?\z"
 # Characters U+0000 to U+0020 at either end.
 _EDGE_CONTROL = r"^[\x00-\x20]+|[\x00-\x20]+\z"
+# Plain http(s) URL whose authority is a simple host and optional port: the common case.
+_PLAIN_HOST = r"^(?i:https?)://([A-Za-z0-9._-]+)(?::[0-9]*)?(?:[/?#]|\z)"
 # Optional scheme, then '//' and the network location.
 _NETLOC = r"^(?:[A-Za-z][A-Za-z0-9+.\-]*:)?//([^/?#]*)"
 
@@ -40,7 +42,17 @@ def trim_spaces(url: Column) -> Column:
 
 
 def url_host(url: Column) -> Column:
-    """Lower-cased host, '' when the URL has no authority, or 'BAD URL' when a strict parser rejects it."""
+    """Lower-cased host, '' when the URL has no authority, or 'BAD URL' when a strict parser rejects it.
+
+    Plain 'http(s)://host[:port]/...' URLs take a one-regex path; every
+    other URL goes through the full rules, which give the same host for
+    plain URLs.
+    """
+    plain = F.regexp_extract(url, _PLAIN_HOST, 1)
+    return F.when(plain != "", F.lower(plain)).otherwise(_strict_host(url))
+
+
+def _strict_host(url: Column) -> Column:
     stripped = F.regexp_replace(url, _EDGE_CONTROL, "")
     authority = F.regexp_extract(stripped, _AUTHORITY, 1)
     after_user = F.regexp_replace(authority, r"^[^@]*@", "")

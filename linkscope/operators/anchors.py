@@ -18,6 +18,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 
 from linkscope.operators import anchor_parser
 from linkscope.profile import DEFAULT_PROFILE, SiteProfile
+from linkscope.session import parallelism
 
 # Workers need not have this package installed: the scanner travels with the task.
 cloudpickle.register_pickle_by_value(anchor_parser)
@@ -71,7 +72,10 @@ def scan_anchors(pages: DataFrame, profile: SiteProfile = DEFAULT_PROFILE, html_
             arrays += [pa.array(boxes, pa.bool_()), pa.array(lists, type=anchors_type)]
             yield pa.RecordBatch.from_arrays(arrays, schema=arrow_schema)
 
-    return pages.select(*names, html_col).mapInArrow(run, out_schema)
+    # Scanning is CPU-bound Python: give it an explicit task count, which
+    # adaptive execution keeps, rather than whatever the upstream join left.
+    spread_pages = pages.select(*names, html_col).repartition(parallelism(pages.sparkSession))
+    return spread_pages.mapInArrow(run, out_schema)
 
 
 def anchor_rows(scanned: DataFrame, keys: list[str]) -> DataFrame:

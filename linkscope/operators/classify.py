@@ -53,11 +53,30 @@ def link_features(cleaned: DataFrame) -> DataFrame:
             F.length("url").alias("url_length"),
             hed_len.alias("hed_length"),
             (hed_len.cast("long") * F.length("url")).alias("length_product"),
-            F.try_divide(F.levenshtein("hed", F.lower("hed")), hed_len).alias("hed_upper_share"),
+            F.try_divide(case_edits(F.col("hed")), hed_len).alias("hed_upper_share"),
         )
     )
 
 
+def case_edits(hed: Column) -> Column:
+    """Edit distance between a headline and its lower-case form, in characters.
+
+    When lower-casing keeps the length, the distance is the number of
+    positions that change: every character of the lower-cased text is its
+    own lower case, so a changed character can match nothing and costs one
+    edit, and substitutions alone reach that bound. That count is linear in
+    the headline; the quadratic ``levenshtein`` runs only for the rare
+    headlines whose lower case changes length.
+    """
+    low = F.lower(hed)
+    chars = F.regexp_extract_all(hed, F.lit("(?s)."), 0)
+    low_chars = F.regexp_extract_all(low, F.lit("(?s)."), 0)
+    changed = F.size(F.filter(F.zip_with(chars, low_chars, lambda a, b: a != b), lambda d: d))
+    return F.when(hed == low, F.lit(0)).when(F.length(hed) == F.length(low), changed).otherwise(
+        F.levenshtein(hed, low)
+    )
+
+
 def link_points(counts: DataFrame) -> DataFrame:
     """Add the L1-normalised coordinates (x, y, z) of each link's point."""
     n = F.col("link_count").cast("double")

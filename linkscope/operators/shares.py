@@ -25,13 +25,20 @@ def host_share_by_half(enriched: DataFrame) -> DataFrame:
 
 def top_hosts_by_half(enriched: DataFrame, top: int = 10) -> DataFrame:
     """The ``top`` hosts of each half by distinct links (ties by host), with their rows."""
-    usable = enriched.where(~F.col("bad_url") & (F.col("host") != ""))
-    per_link = usable.groupBy("half", "host", "url", "hed").agg(F.count(F.lit(1)).alias("n"))
-    per_host = per_link.groupBy("half", "host").agg(F.count(F.lit(1)).alias("links"), F.sum("n").alias("rows"))
-    ranked = per_host.withColumn(
-        "rank", F.row_number().over(Window.partitionBy("half").orderBy(F.desc("links"), "host")).cast("int")
+    # Unusable hosts are ranked last instead of filtered first: a filter on
+    # host would be pushed below the projection that computes it and repeat
+    # the URL parsing; ranking them last and dropping them after the window
+    # gives the same ranks with one parse per row.
+    per_link = enriched.groupBy("half", "host", "bad_url", "url", "hed").agg(F.count(F.lit(1)).alias("n"))
+    per_host = per_link.groupBy("half", "host", "bad_url").agg(
+        F.count(F.lit(1)).alias("links"), F.sum("n").alias("rows")
     )
-    return ranked.where(F.col("rank") <= top).select("half", "rank", "host", "links", "rows")
+    unusable = F.col("bad_url") | (F.col("host") == "")
+    ranked = per_host.withColumn("unusable", unusable).withColumn(
+        "rank",
+        F.row_number().over(Window.partitionBy("half").orderBy("unusable", F.desc("links"), "host")).cast("int"),
+    )
+    return ranked.where((F.col("rank") <= top) & ~F.col("unusable")).select("half", "rank", "host", "links", "rows")
 
 
 def headline_case_by_half(enriched: DataFrame) -> DataFrame:

@@ -66,3 +66,13 @@ def test_clean_rules(spark):
     got = sorted(r.url for r in cleaning.clean_urls(df).collect())
     assert got == sorted(["mailto:x", "MAILTO:x", "http://a", "http://a", "http://a", "ttp://a", "tp://a", "\thttp://a"])
     assert {r.hed for r in cleaning.clean_urls(df).collect()} == {""}
+
+
+def test_case_edits_equals_levenshtein(spark, sf_mid):
+    from linkscope.operators.classify import case_edits
+    from linkscope.plans.inputs import cleaned
+    # Made-up headlines with case changes, non-ASCII letters and a length-changing lower case.
+    extra = spark.createDataFrame([("ÀBC déF",), ("İstanbul",), ("ΣΑΣ",), ("",), ("abc",), ("A\nB",), ("𐐀x",)], "hed string")
+    heds = cleaned(spark, sf_mid).select("hed").distinct().unionByName(extra)
+    bad = heds.where(case_edits(F.col("hed")) != F.levenshtein("hed", F.lower("hed")))
+    assert bad.count() == 0
