@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from linkscope.operators import discovery, regions
+from linkscope.functions.times import half_label
 from linkscope.operators.anchors import anchor_rows
+from linkscope.operators.fetches import usable_fetch
 from linkscope.plans.inputs import index_pages, snapshots
 
 SAMPLE_PER_DAY = 2
@@ -101,3 +105,48 @@ def day_links(spark: SparkSession, data_dir: str) -> DataFrame:
         F.lit(None).cast("boolean").alias("is_top"), F.lit(None).cast("boolean").alias("is_splash"),
     )
     return regions.with_half(links.unionByName(empty))
+
+
+def archive_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every day of the indexed span: its index URL, half-year file, whether it closes that file, and its fetches.
+
+    Days inside the span that were never fetched show up with zero fetches,
+    which is how gaps in the crawl are found.
+    """
+    index = index_pages(spark, data_dir)
+    span = index.agg(F.min("day").alias("lo"), F.max("day").alias("hi")).first()
+    if span["lo"] is None:
+        return spark.createDataFrame(
+            [], "day date, index_url string, half string, closes_half boolean, fetches bigint, ok_fetches bigint"
+        )
+    end = span["hi"] + dt.timedelta(days=1)
+    days = discovery.day_range(spark, span["lo"], end)
+    per_day = fetches_by_day(index)
+    return (
+        days.join(per_day, "day", "left")
+        .select(
+            "day",
+            discovery.day_index_url(F.col("day")).alias("index_url"),
+            half_label(F.col("day")).alias("half"),
+            discovery.closes_half(F.col("day"), end).alias("closes_half"),
+            F.coalesce("fetches", F.lit(0)).alias("fetches"),
+            F.coalesce("ok_fetches", F.lit(0)).alias("ok_fetches"),
+        )
+    )
+
+
+def fetches_by_day(index: DataFrame) -> DataFrame:
+    return index.groupBy("day").agg(F.count(F.lit(1)).alias("fetches"), F.count_if(usable_fetch()).alias("ok_fetches"))
+
+
+def crawl_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per index day: snapshots listed, snapshots with a body, ok pages and the link rows they yield."""
+    r = _archive_regions(spark, data_dir)
+    with_href = F.size(F.filter(F.col("anchors"), lambda a: F.length(a["href"]) > 0))
+    ok = F.col("status") == "ok"
+    return r.groupBy("day").agg(
+        F.count(F.lit(1)).alias("snapshots"),
+        F.count_if(F.col("has_body")).alias("with_body"),
+        F.count_if(ok).alias("ok_pages"),
+        F.sum(F.when(ok, with_href).otherwise(0)).cast("long").alias("link_rows"),
+    )
