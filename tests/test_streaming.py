@@ -80,3 +80,21 @@ def test_file_sink_exactly_once_across_restart(spark, sf_small):
         os.link(f, os.path.join(live, f"b{i}.parquet"))
     run()
     assert_same_rows(store.read_parquet(spark, out, LINK_SCHEMA), duck(sf_small, LINK_ROWS_SQL))
+
+
+def test_snapshot_ingest_matches_batch_extraction(spark, sf_mid):
+    from pyspark.sql import functions as F
+
+    from linkscope.operators.fetches import usable_fetch
+    from linkscope.plans import pages
+
+    snaps = spark.read.parquet(os.path.join(sf_mid, "snapshots.parquet"))
+    single = snaps.where(usable_fetch()).groupBy("snapshot_url").count().where("count = 1").select("snapshot_url")
+    from linkscope.functions.times import snapshot_page_dt
+
+    keep = single.select(snapshot_page_dt(F.col("snapshot_url")).alias("page_dt"))
+    cols = ["page_dt", "url", "hed", "is_top", "is_splash", "half"]
+    streamed = streams.streaming_snapshot_ingest(spark, sf_mid).join(keep, "page_dt", "left_semi").select(*cols)
+    batch = pages.page_links(spark, sf_mid).join(keep, "page_dt", "left_semi").select(*cols)
+    assert batch.count() > 0
+    assert streamed.exceptAll(batch).count() == 0 and batch.exceptAll(streamed).count() == 0
