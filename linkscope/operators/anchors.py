@@ -37,11 +37,14 @@ ANCHOR_TYPE = T.StructType(
 )
 
 
-def scan_anchors(pages: DataFrame, profile: SiteProfile = DEFAULT_PROFILE, html_col: str = "html") -> DataFrame:
+def scan_anchors(pages: DataFrame, profile: SiteProfile = DEFAULT_PROFILE, html_col: str = "html",
+                 spread: bool = False) -> DataFrame:
     """Replace ``html_col`` by ``has_top_box`` and ``anchors`` (NULL where the body is NULL).
 
     Select only the columns needed before calling: nothing is pruned across
-    the Python boundary.
+    the Python boundary. With ``spread`` the pages are first dealt round-robin
+    over the cluster's cores, for inputs stored in too few files to keep
+    every core busy; large inputs arrive spread already and skip that shuffle.
     """
     keep = [f for f in pages.schema.fields if f.name != html_col]
     out_schema = T.StructType(
@@ -72,10 +75,10 @@ def scan_anchors(pages: DataFrame, profile: SiteProfile = DEFAULT_PROFILE, html_
             arrays += [pa.array(boxes, pa.bool_()), pa.array(lists, type=anchors_type)]
             yield pa.RecordBatch.from_arrays(arrays, schema=arrow_schema)
 
-    # Scanning is CPU-bound Python: give it an explicit task count, which
-    # adaptive execution keeps, rather than whatever the upstream join left.
-    spread_pages = pages.select(*names, html_col).repartition(parallelism(pages.sparkSession))
-    return spread_pages.mapInArrow(run, out_schema)
+    selected = pages.select(*names, html_col)
+    if spread:
+        selected = selected.repartition(parallelism(pages.sparkSession))
+    return selected.mapInArrow(run, out_schema)
 
 
 def anchor_rows(scanned: DataFrame, keys: list[str]) -> DataFrame:

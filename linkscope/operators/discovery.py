@@ -80,7 +80,8 @@ def stored_pages(snapshots: DataFrame) -> DataFrame:
     ).where(F.col("page_dt").isNotNull())
 
 
-def parse_pages(pages: DataFrame, profile: SiteProfile = DEFAULT_PROFILE, gate: bool = True) -> DataFrame:
+def parse_pages(pages: DataFrame, profile: SiteProfile = DEFAULT_PROFILE, gate: bool = True,
+                spread: bool = False) -> DataFrame:
     """Gate bodies on the logo bytes, then scan anchors of the rest.
 
     The gate runs in the JVM before the Python step, so pages without
@@ -89,5 +90,5 @@ def parse_pages(pages: DataFrame, profile: SiteProfile = DEFAULT_PROFILE, gate:
     gated = pages.withColumn("has_content", has_content(F.col("html"), profile))
     if gate:
         gated = gated.withColumn("html", F.when(F.col("has_content"), F.col("html")))
-    parsed = scan_anchors(gated, profile)
+    parsed = scan_anchors(gated, profile, spread=spread)
     return parsed.withColumn("has_top_box", F.coalesce(F.col("has_top_box"), F.lit(False)))

@@ -12,6 +12,7 @@ from linkscope.functions.times import half_label
 from linkscope.operators.anchors import anchor_rows
 from linkscope.operators.fetches import usable_fetch
 from linkscope.plans.inputs import index_pages, snapshots
+from linkscope.session import few_splits
 
 SAMPLE_PER_DAY = 2
 
@@ -41,19 +42,22 @@ def snapshot_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _archive_regions(spark: SparkSession, data_dir: str, n: int | None = None) -> DataFrame:
+    snaps = snapshots(spark, data_dir)
     disc = discovery.snapshot_limit(discovered(spark, data_dir), n)
-    scanned = discovery.snapshot_scan(disc, snapshots(spark, data_dir))
-    return regions.with_regions(discovery.parse_pages(scanned))
+    scanned = discovery.snapshot_scan(disc, snaps)
+    return regions.with_regions(discovery.parse_pages(scanned, spread=few_splits(snaps)))
 
 
 def _stored_regions(spark: SparkSession, data_dir: str) -> DataFrame:
-    return regions.with_regions(discovery.parse_pages(discovery.stored_pages(snapshots(spark, data_dir))))
+    snaps = snapshots(spark, data_dir)
+    parsed = discovery.parse_pages(discovery.stored_pages(snaps), spread=few_splits(snaps))
+    return regions.with_regions(parsed)
 
 
 def extract_anchors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every anchor of every stored snapshot body, in document order."""
-    pages = discovery.stored_pages(snapshots(spark, data_dir))
-    parsed = discovery.parse_pages(pages, gate=False)
+    snaps = snapshots(spark, data_dir)
+    parsed = discovery.parse_pages(discovery.stored_pages(snaps), gate=False, spread=few_splits(snaps))
     return anchor_rows(parsed, ["snapshot_url", "page_dt"])
 
 
