@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterable
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -61,7 +62,16 @@ def links_scan(
     taken from the file and row position.
     """
     paths = [path] if isinstance(path, str) else list(path)
-    raw = spark.read.parquet(*paths)
+    if not paths:
+        raise ValueError("no link files given")
+    # Each root is read on its own, so stores partitioned by half and flat
+    # files can be combined; the union keeps every row, duplicates included.
+    parts = [_scan_one(spark, p, halves, with_row_key) for p in paths]
+    return reduce(lambda a, b: a.unionByName(b), parts)
+
+
+def _scan_one(spark: SparkSession, path: str, halves: Iterable[str] | None, with_row_key: bool) -> DataFrame:
+    raw = spark.read.parquet(path)
     check_link_schema(raw.schema)
     if halves is not None:
         raw = raw.filter(F.col("half").isin(list(halves)))
