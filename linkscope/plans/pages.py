@@ -17,23 +17,23 @@ from linkscope.session import few_splits
 SAMPLE_PER_DAY = 2
 
 
-def discovered(spark: SparkSession, data_dir: str) -> DataFrame:
+def _discovered(spark: SparkSession, data_dir: str) -> DataFrame:
     return discovery.snapshot_discovery(index_pages(spark, data_dir))
 
 
 def snapshot_discovery(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each day's snapshot URLs with capture time and index order."""
-    return discovered(spark, data_dir)
+    return _discovered(spark, data_dir)
 
 
 def snapshot_limit(spark: SparkSession, data_dir: str, n: int = SAMPLE_PER_DAY) -> DataFrame:
     """The first ``n`` snapshots of each day, for sampled runs of the archive job."""
-    return discovery.snapshot_limit(discovered(spark, data_dir), n)
+    return discovery.snapshot_limit(_discovered(spark, data_dir), n)
 
 
 def snapshot_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every discovered snapshot with its chosen fetch, body size and whether a body exists."""
-    scanned = discovery.snapshot_scan(discovered(spark, data_dir), snapshots(spark, data_dir))
+    scanned = discovery.snapshot_scan(_discovered(spark, data_dir), snapshots(spark, data_dir))
     return scanned.select(
         "day", "snapshot_url", "page_dt", "index_pos", "fetch_id",
         F.octet_length("html").alias("body_bytes"),
@@ -43,7 +43,7 @@ def snapshot_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _archive_regions(spark: SparkSession, data_dir: str, n: int | None = None) -> DataFrame:
     snaps = snapshots(spark, data_dir)
-    disc = discovery.snapshot_limit(discovered(spark, data_dir), n)
+    disc = discovery.snapshot_limit(_discovered(spark, data_dir), n)
     scanned = discovery.snapshot_scan(disc, snaps)
     return regions.with_regions(discovery.parse_pages(scanned, spread=few_splits(snaps)))
 
