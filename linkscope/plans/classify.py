@@ -26,9 +26,9 @@ def link_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return classify.link_features(cleaned(spark, data_dir))
 
 
-def link_types(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every distinct link typed long-term (l) or short-term (s) by one fit over all halves."""
-    return classify.link_types(cleaned(spark, data_dir))
+def link_types(spark: SparkSession, data_dir: str, halves: list[str] | None = None) -> DataFrame:
+    """Every distinct link typed long-term (l) or short-term (s) by one fit over the chosen halves (default all)."""
+    return classify.link_types(cleaned(spark, data_dir, halves=halves))
 
 
 def cluster_centres(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,15 +41,19 @@ def corrected_links(spark: SparkSession, data_dir: str) -> DataFrame:
     return classify.corrected_links(cleaned(spark, data_dir))
 
 
-def _classified(spark: SparkSession, data_dir: str) -> DataFrame:
-    rows = cleaned(spark, data_dir, with_row_key=True)
-    types = classify.link_types(cleaned(spark, data_dir)).select("url", "hed", "link_type")
+def _classified(spark: SparkSession, data_dir: str, halves: list[str] | None = None) -> DataFrame:
+    rows = cleaned(spark, data_dir, with_row_key=True, halves=halves)
+    types = classify.link_types(cleaned(spark, data_dir, halves=halves)).select("url", "hed", "link_type")
     return enrich_links(rows).join(types, ["url", "hed"], "inner").select(*CLASSIFIED_COLUMNS)
 
 
-def classified_links(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Main job: every cleaned, enriched link row with its link's type from one fit over the input."""
-    return _classified(spark, data_dir)
+def classified_links(spark: SparkSession, data_dir: str, halves: list[str] | None = None) -> DataFrame:
+    """Main job: every cleaned, enriched link row with its link's type from one fit over the input.
+
+    ``halves`` restricts the input (and so the fit) to some half-year labels,
+    for example one half at a time as the archive grows; default all.
+    """
+    return _classified(spark, data_dir, halves)
 
 
 def classified_preview(spark: SparkSession, data_dir: str, n: int = 5) -> DataFrame:

@@ -10,16 +10,16 @@ from linkscope.sources.crawl import read_index_pages, read_snapshots
 from linkscope.sources.links import links_scan
 
 
-def scanned(spark: SparkSession, data_dir: str, with_row_key: bool = False) -> DataFrame:
-    return links_scan(spark, table_path(data_dir, "links"), with_row_key=with_row_key)
+def scanned(spark: SparkSession, data_dir: str, with_row_key: bool = False, halves=None) -> DataFrame:
+    return links_scan(spark, table_path(data_dir, "links"), halves=halves, with_row_key=with_row_key)
 
 
-def cleaned(spark: SparkSession, data_dir: str, with_row_key: bool = False) -> DataFrame:
-    return clean_urls(scanned(spark, data_dir, with_row_key))
+def cleaned(spark: SparkSession, data_dir: str, with_row_key: bool = False, halves=None) -> DataFrame:
+    return clean_urls(scanned(spark, data_dir, with_row_key, halves))
 
 
-def enriched(spark: SparkSession, data_dir: str) -> DataFrame:
-    return enrich_links(cleaned(spark, data_dir, with_row_key=True))
+def enriched(spark: SparkSession, data_dir: str, halves=None) -> DataFrame:
+    return enrich_links(cleaned(spark, data_dir, with_row_key=True, halves=halves))
 
 
 def snapshots(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -91,3 +91,11 @@ def test_apply_model_uses_stored_centres(spark, sf_mid):
     later = cleaned(spark, sf_mid).where(F.substring("half", 4, 4).cast("int") >= 2010)
     assert applied.count() == later.select("url", "hed").distinct().count()
     assert set(r.link_type for r in applied.select("link_type").distinct().collect()) <= {"l", "s"}
+
+
+def test_one_half_classification(spark, sf_mid):
+    one = jobs.classified_links(spark, sf_mid, halves=["H2Y2010"])
+    assert one.count() == cleaned(spark, sf_mid).where(F.col("half") == "H2Y2010").count()
+    assert {r.half for r in one.select("half").distinct().collect()} == {"H2Y2010"}
+    types = jobs.link_types(spark, sf_mid, halves=["H2Y2010"])
+    assert types.count() == one.select("url", "hed").distinct().count()
