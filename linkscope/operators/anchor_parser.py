@@ -31,6 +31,11 @@ _RAW_HREF = re.compile(r"""(?<![\w-])href\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]
 _TERMINATED_REF = re.compile(r"&(?:#[0-9]+|#[xX][0-9a-fA-F]+|[A-Za-z][A-Za-z0-9]*);")
 
 
+def _attr_key(attrs) -> str:
+    """Attributes in a fixed order; valueless attributes sort as empty values."""
+    return repr(sorted((name, value or "") for name, value in attrs))
+
+
 def decode_body(raw: bytes) -> str:
     try:
         return raw.decode("utf-8")
@@ -57,7 +62,7 @@ class _Anchor:
         self.href = href
         self.text = []
         self.digest = hashlib.blake2b(digest_size=8)
-        self.digest.update(repr(sorted(attrs)).encode("utf-8", "surrogatepass"))
+        self.digest.update(_attr_key(attrs).encode("utf-8", "surrogatepass"))
         self.children = 0
         self.last_kind = None
         self.child_src = None
@@ -169,7 +174,7 @@ class PageScanner(HTMLParser):
         attr = dict(attrs)
         self._anchor_sees_child("tag", attr.get("src"))
         if self.open_anchor is not None:
-            self.open_anchor.token("s", tag + repr(sorted(attrs)))
+            self.open_anchor.token("s", tag + _attr_key(attrs))
         if tag in VOID_TAGS:
             if self.open_anchor is not None:
                 self.open_anchor.token("e", tag)

@@ -87,7 +87,7 @@ def test_capture_times_match_python(spark):
 MARKUP = st.lists(st.sampled_from([
     "<a href='x'>", "<a>", "</a>", "<A HREF=y>", "<div id=\"topHeadlines\">", "</div>", "<font size=\"+7\">",
     "</font>", "<img src=logo9.gif>", "<script>", "</script>", "<noscript>", "</noscript>", "text", "&amp;",
-    "&copy=2", "<b>", "</b>", "<!-- c -->", "</html>", "<a href=\"", "<", ">", "\xe9", "\n",
+    "&copy=2", "<b>", "</b>", "<a href href=z>", "<i checked class=c>", "<!-- c -->", "</html>", "<a href=\"", "<", ">", "\xe9", "\n",
 ]), max_size=60)
 
 
