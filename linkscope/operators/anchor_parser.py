@@ -236,7 +236,9 @@ def scan_page(body: bytes | str, top_box_id: str, splash_size: str) -> tuple[boo
     try:
         scanner.feed(text)
         scanner.close()
-    except (AssertionError, ValueError):
+    except Exception:
+        # One broken page must not fail a job over millions: keep the anchors
+        # found so far; the page-level rules then judge what is left.
         scanner._close_from(0)
     page_hit = scanner.page_font.hit
     box_hit = scanner.box_font.hit
