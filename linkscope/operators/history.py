@@ -31,20 +31,22 @@ def link_lifetimes(enriched: DataFrame) -> DataFrame:
     )
 
 
-def capture_sequence(enriched: DataFrame) -> DataFrame:
-    """Distinct capture times numbered in time order (one row per capture).
+def capture_sequence(present: DataFrame) -> DataFrame:
+    """Distinct capture times of ``present`` numbered in time order (one row per capture).
 
     The capture list grows with the archive's span, not with the rows; it is
-    numbered with a single ordered window over that small table.
+    numbered with a single ordered window over that small table. Taking it
+    from the (link, capture) pairs lets the plan reuse their exchange instead
+    of scanning the rows again.
     """
-    caps = _timed(enriched).select("page_dt").distinct()
+    caps = present.select("page_dt").distinct()
     return caps.withColumn("seq", F.row_number().over(Window.orderBy("page_dt")))
 
 
 def link_presence_runs(enriched: DataFrame) -> DataFrame:
     """Maximal runs of consecutive captures holding each link (gaps-and-islands)."""
     present = _timed(enriched).select(*LINK_KEY, "page_dt").distinct()
-    seq = capture_sequence(enriched)
+    seq = capture_sequence(present)
     numbered = present.join(seq, "page_dt")
     w = Window.partitionBy(*LINK_KEY).orderBy("seq")
     islands = numbered.withColumn("island", F.col("seq") - F.row_number().over(w))
@@ -105,7 +107,7 @@ def snapshot_churn(enriched: DataFrame) -> DataFrame:
     capture, so no capture's link set is ever gathered into one task.
     """
     present = _timed(enriched).select(*LINK_KEY, "page_dt").distinct()
-    seq = capture_sequence(enriched)
+    seq = capture_sequence(present)
     numbered = present.join(seq, "page_dt")
     w = Window.partitionBy(*LINK_KEY).orderBy("seq")
     marks = numbered.select(
