@@ -154,3 +154,40 @@ def crawl_counts(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count_if(ok).alias("ok_pages"),
         F.sum(F.when(ok, with_href).otherwise(0)).cast("long").alias("link_rows"),
     )
+
+
+def page_status_by_layout(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per half-year of the index day and layout, how many discovered snapshots end in each status."""
+    r = _archive_regions(spark, data_dir)
+    return (
+        r.groupBy(half_label(F.col("day")).alias("half"), "layout", "status")
+        .agg(F.count(F.lit(1)).alias("snapshots"))
+        .withColumn("share", F.col("snapshots") / F.sum("snapshots").over(Window.partitionBy("half", "layout")))
+    )
+
+
+def splash_dwell(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each stretch of consecutive ok captures showing the same splash link, and how long it stayed.
+
+    Captures are numbered once in time order (a table that grows with the
+    archive span); a stretch ends where the splash URL or headline changes.
+    """
+    caps = splash_history(spark, data_dir).where(F.col("splash_url").isNotNull())
+    order = Window.orderBy("page_dt", "snapshot_url")
+    changed = ~F.coalesce(
+        (F.lag("splash_url").over(order) == F.col("splash_url")) & (F.lag("splash_hed").over(order) == F.col("splash_hed")),
+        F.lit(False),
+    )
+    stretches = caps.withColumn("stretch", F.sum(changed.cast("int")).over(order))
+    return (
+        stretches.groupBy("stretch")
+        .agg(
+            F.first("splash_url").alias("splash_url"),
+            F.first("splash_hed").alias("splash_hed"),
+            F.min("page_dt").alias("first_seen"),
+            F.max("page_dt").alias("last_seen"),
+            F.count(F.lit(1)).alias("captures"),
+        )
+        .withColumn("dwell_hours", F.timestamp_diff("SECOND", F.col("first_seen"), F.col("last_seen")) / 3600.0)
+        .drop("stretch")
+    )
