@@ -191,3 +191,19 @@ def splash_dwell(spark: SparkSession, data_dir: str) -> DataFrame:
         .withColumn("dwell_hours", F.timestamp_diff("SECOND", F.col("first_seen"), F.col("last_seen")) / 3600.0)
         .drop("stretch")
     )
+
+
+def top_story_rank(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Position of each top story within its capture's top region, in page order, from 1.
+
+    A story repeated lower down keeps the rank of its first appearance.
+    """
+    r = _stored_regions(spark, data_dir).where(F.col("status") == "ok")
+    tops = F.array_distinct(
+        F.transform(regions.region_anchors(r, "top_keys"), lambda a: F.struct(a["href"].alias("url"), a["hed"].alias("hed")))
+    )
+    ranked = r.select("page_dt", "snapshot_url", F.size(tops).alias("top_stories"), F.posexplode(tops).alias("i", "story"))
+    return ranked.select(
+        "page_dt", "snapshot_url", F.col("story.url").alias("url"), F.col("story.hed").alias("hed"),
+        (F.col("i") + 1).alias("rank"), "top_stories",
+    )
