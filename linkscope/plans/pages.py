@@ -7,10 +7,9 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from linkscope.operators import discovery, regions
 from linkscope.functions.times import half_label
+from linkscope.operators import discovery, fetches, regions
 from linkscope.operators.anchors import anchor_rows
-from linkscope.operators.fetches import usable_fetch
 from linkscope.plans.inputs import index_pages, snapshots
 from linkscope.session import few_splits
 
@@ -125,7 +124,7 @@ def archive_days(spark: SparkSession, data_dir: str) -> DataFrame:
         )
     end = span["hi"] + dt.timedelta(days=1)
     days = discovery.day_range(spark, span["lo"], end)
-    per_day = fetches_by_day(index)
+    per_day = fetches.index_fetch_summary(index).select("day", "fetches", "ok_fetches")
     return (
         days.join(per_day, "day", "left")
         .select(
@@ -139,10 +138,6 @@ def archive_days(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def fetches_by_day(index: DataFrame) -> DataFrame:
-    return index.groupBy("day").agg(F.count(F.lit(1)).alias("fetches"), F.count_if(usable_fetch()).alias("ok_fetches"))
-
-
 def crawl_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per index day: snapshots listed, snapshots with a body, ok pages and the link rows they yield."""
     r = _archive_regions(spark, data_dir)
