@@ -36,6 +36,7 @@ def main() -> None:
     parser.add_argument("out", nargs="?")
     parser.add_argument("--format", default="parquet", choices=("parquet", "csv"))
     parser.add_argument("--list", action="store_true")
+    parser.add_argument("--ui", action="store_true", help="start the Spark web UI (off by default)")
     args = parser.parse_args()
     available = jobs()
     if args.list or not args.job:
@@ -43,7 +44,11 @@ def main() -> None:
         return
     if args.job not in available or not args.data_dir or not args.out:
         parser.error(f"need a known job, DATA_DIR and OUT; jobs: {', '.join(sorted(available))}")
-    spark = SparkSession.builder.appName(f"linkscope-{args.job}").getOrCreate()
+    spark = (
+        SparkSession.builder.appName(f"linkscope-{args.job}")
+        .config("spark.ui.enabled", "true" if args.ui else "false")
+        .getOrCreate()
+    )
     result = available[args.job](spark, args.data_dir)
     writer = result.write.mode("errorifexists")
     if args.format == "csv":

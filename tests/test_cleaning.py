@@ -34,6 +34,7 @@ def test_enrich_matches_sql_and_ids(spark, sf_mid):
     assert got.select("link_id", "url", "hed").distinct().count() == pairs
 
 
+# Made-up URLs shaped like the awkward hrefs of archived pages.
 URL_CASES = [
     ("http://www.TheNation.com", "www.thenation.com"),
     ("http://a.example/x|y", "a.example"),
