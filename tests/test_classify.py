@@ -99,3 +99,29 @@ def test_one_half_classification(spark, sf_mid):
     assert {r.half for r in one.select("half").distinct().collect()} == {"H2Y2010"}
     types = jobs.link_types(spark, sf_mid, halves=["H2Y2010"])
     assert types.count() == one.select("url", "hed").distinct().count()
+
+
+def test_fit_stable_under_repartitioning(spark, sf_mid):
+    base = classify.link_points(classify.link_counts(cleaned(spark, sf_mid))).cache()
+    models = [classify.fit_link_model(base.repartition(n)) for n in (1, 4, 7)]
+    for m in models[1:]:
+        assert max(abs(a - b) for a, b in zip(m.long_centre, models[0].long_centre)) < 1e-3
+        assert max(abs(a - b) for a, b in zip(m.short_centre, models[0].short_centre)) < 1e-3
+    typed = [
+        {(r.url, r.hed): r.link_type for r in classify.label_points(base, m).collect()} for m in models
+    ]
+    assert typed[0] == typed[1] == typed[2]
+
+
+def test_model_store_round_trip(spark):
+    import tempfile
+
+    path = tempfile.mkdtemp(prefix="linkscope-model-") + "/m"
+    model = classify.LinkModel((0.9, 0.05, 0.05), (0.01, 0.6, 0.39))
+    classify.save_link_model(model, path, spark, "H2Y2001", "H2Y2009")
+    assert classify.load_link_model(spark, path) == model
+    stored = spark.read.parquet(path).select("train_first_half", "train_last_half").distinct().collect()
+    assert [tuple(r) for r in stored] == [("H2Y2001", "H2Y2009")]
+    empty = tempfile.mkdtemp(prefix="linkscope-model-") + "/m"
+    classify.save_link_model(classify.LinkModel(None, None), empty, spark, None, None)
+    assert not classify.load_link_model(spark, empty).fitted
