@@ -24,3 +24,12 @@ def row_key(file_path: Column, row_index: Column) -> Column:
     the same when a lost task is recomputed.
     """
     return F.concat(F.lower(F.hex(F.xxhash64(file_path))), F.lit(":"), row_index.cast("string"))
+
+
+def legacy_link_id(hed: Column, url: Column) -> Column:
+    """The older 32-bit id: Murmur3 ``hash`` of headline and URL concatenated without a separator.
+
+    Only for matching ids in outputs written the old way: ('ab', 'c') and
+    ('a', 'bc') share it, and 32 bits collide often at archive scale.
+    """
+    return F.hash(F.concat(hed, url))

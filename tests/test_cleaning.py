@@ -77,3 +77,13 @@ def test_case_edits_equals_levenshtein(spark, sf_mid):
     heds = cleaned(spark, sf_mid).select("hed").distinct().unionByName(extra)
     bad = heds.where(case_edits(F.col("hed")) != F.levenshtein("hed", F.lower("hed")))
     assert bad.count() == 0
+
+
+def test_link_ids_separate_fields(spark):
+    from linkscope.functions.ids import legacy_link_id, link_id
+
+    # Made-up pairs whose concatenations are equal.
+    df = spark.createDataFrame([("ab", "c"), ("a", "bc")], "hed string, url string")
+    ids = df.select(link_id(F.col("hed"), F.col("url")).alias("new"), legacy_link_id(F.col("hed"), F.col("url")).alias("old")).collect()
+    assert ids[0].new != ids[1].new
+    assert ids[0].old == ids[1].old
