@@ -42,9 +42,8 @@ def corrected_links(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _classified(spark: SparkSession, data_dir: str, halves: list[str] | None = None) -> DataFrame:
-    rows = cleaned(spark, data_dir, with_row_key=True, halves=halves)
-    types = classify.link_types(cleaned(spark, data_dir, halves=halves)).select("url", "hed", "link_type")
-    return enrich_links(rows).join(types, ["url", "hed"], "inner").select(*CLASSIFIED_COLUMNS)
+    rows = enrich_links(cleaned(spark, data_dir, with_row_key=True, halves=halves))
+    return classify.classify_rows(rows, cleaned(spark, data_dir, halves=halves)).select(*CLASSIFIED_COLUMNS)
 
 
 def classified_links(spark: SparkSession, data_dir: str, halves: list[str] | None = None) -> DataFrame:
