@@ -33,7 +33,7 @@ def _as_bytes(piece: str) -> str:
 
 
 #: Units kept per process; the first to come are mostly the frequent ones, so those stay.
-KEPT_UNITS = 400_000
+KEPT_UNITS = 800_000
 #: Texts whose unknown units are encoded in one call.
 TEXTS_PER_CALL = 200
 

@@ -36,7 +36,7 @@ def _best_two(lengths: np.ndarray, left: np.ndarray, room: int) -> tuple[int, in
     second = np.where(at >= 0, lengths[at], 0)
     # A length can be paired with itself only if two pieces have it; else take the next smaller one.
     alone = (second == first) & (left[first] < 2)
-    second = np.where(alone, np.where(at > 0, lengths[at - 1], 0), second)
+    second = np.where(alone, np.where(at > 0, lengths[np.maximum(at - 1, 0)], 0), second)
     total = np.where(second > 0, first + second, 0)
     k = int(total.argmax())
     return (int(first[k]), int(second[k])) if total[k] else None
