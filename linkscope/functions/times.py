@@ -54,8 +54,8 @@ def half_label(ts: Column) -> Column:
 
 
 def half_order(half: Column) -> Column:
-    """Sort key of a half label: year, then H1 before H2."""
-    return F.substring(half, 4, 4).cast("int") * 2 + F.substring(half, 2, 1).cast("int") - 1
+    """Sort key of a half label: year, then H1 before H2; NULL for other text."""
+    return F.substring(half, 4, 4).try_cast("int") * 2 + F.substring(half, 2, 1).try_cast("int") - 1
 
 
 def is_valid_half(half: Column) -> Column:

@@ -22,6 +22,7 @@ from __future__ import annotations
 import hashlib
 import html
 import re
+from collections import Counter
 from html.parser import HTMLParser
 
 VOID_TAGS = frozenset(
@@ -95,12 +96,16 @@ class _Font:
         self.hit = None
 
 
+_SECTION_END = re.compile("[<>]").search
+
+
 class PageScanner(HTMLParser):
     def __init__(self, top_box_id: str, splash_size: str):
         super().__init__(convert_charrefs=True)
         self.top_box_id = top_box_id
         self.splash_size = splash_size
         self.stack: list[str] = []
+        self.open_tags: Counter[str] = Counter()
         self.anchors: list[_Anchor] = []
         self.open_anchor: _Anchor | None = None
         self.anchor_depth = -1
@@ -114,6 +119,7 @@ class PageScanner(HTMLParser):
         while len(self.stack) > index:
             depth = len(self.stack) - 1
             tag = self.stack.pop()
+            self.open_tags[tag] -= 1
             if self.open_anchor is not None and depth == self.anchor_depth:
                 self.open_anchor.flush()
                 self.open_anchor = None
@@ -167,6 +173,7 @@ class PageScanner(HTMLParser):
                     font.hit = anchor.pos
             self.anchors.append(anchor)
             self.stack.append(tag)
+            self.open_tags[tag] += 1
             self.open_anchor = anchor
             self.anchor_depth = len(self.stack) - 1
             return
@@ -180,6 +187,7 @@ class PageScanner(HTMLParser):
                 self.open_anchor.token("e", tag)
             return
         self.stack.append(tag)
+        self.open_tags[tag] += 1
         depth = len(self.stack) - 1
         if tag == "div" and not self.box_seen and attr.get("id") == self.top_box_id:
             self.box_seen = True
@@ -196,11 +204,23 @@ class PageScanner(HTMLParser):
             self.handle_endtag(tag)
 
     def handle_endtag(self, tag):
+        if not self.open_tags[tag]:
+            return
         for i in range(len(self.stack) - 1, -1, -1):
             if self.stack[i] == tag:
                 self._close_from(i)
                 return
 
+    def parse_html_declaration(self, i):
+        """Read any ``<![`` section as a comment that ends at its ``>`` or before the next tag."""
+        if not self.rawdata.startswith("<![", i):
+            return super().parse_html_declaration(i)
+        end = _SECTION_END(self.rawdata, i + 3)
+        if end is None:
+            return -1
+        self.handle_comment(self.rawdata[i + 2 : end.start()])
+        return end.end() if end[0] == ">" else end.start()
+
     def handle_data(self, data):
         if not data:
             return

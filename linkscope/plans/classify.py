@@ -118,9 +118,12 @@ def link_type_stability(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def apply_link_model(spark: SparkSession, data_dir: str, last_training_year: int = 2009) -> DataFrame:
-    """Fit on halves up to ``last_training_year``, store the centres, type later halves with them."""
+    """Fit on halves up to ``last_training_year``, store the centres, type later halves with them.
+
+    Rows whose half label names no year belong to neither side.
+    """
     rows = cleaned(spark, data_dir)
-    year = F.substring("half", 4, 4).cast("int")
+    year = F.substring("half", 4, 4).try_cast("int")
     train = rows.where(year <= last_training_year)
     later = rows.where(year > last_training_year)
     points = classify.prepared_points(train)

@@ -125,3 +125,10 @@ def test_model_store_round_trip(spark):
     empty = tempfile.mkdtemp(prefix="linkscope-model-") + "/m"
     classify.save_link_model(classify.LinkModel(None, None), empty, spark, None, None)
     assert not classify.load_link_model(spark, empty).fitted
+
+
+def test_malformed_half_labels_have_no_order(spark):
+    from linkscope.functions.times import half_order
+
+    rows = spark.createDataFrame([("H2Y2010",), ("",), ("unknown",), (None,)], "half string")
+    assert [r[0] for r in rows.select(half_order(rows["half"])).collect()] == [4021, None, None, None]
