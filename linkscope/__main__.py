@@ -1,12 +1,14 @@
 """Run one job and store its result: ``python -m linkscope JOB DATA_DIR OUT [--format parquet|csv]``.
 
 ``DATA_DIR`` holds the tables as ``<name>.parquet``; the result is written to
-``OUT``. ``python -m linkscope --list`` prints the jobs.
+``OUT``. ``python -m linkscope --list`` prints the jobs. ``--start``, ``--end``
+and ``--page-limit`` bound the archive job, ``--halves`` the classification jobs.
 """
 
 from __future__ import annotations
 
 import argparse
+import datetime as dt
 import inspect
 
 from pyspark.sql import DataFrame, SparkSession
@@ -35,6 +37,11 @@ def main() -> None:
     parser.add_argument("data_dir", nargs="?")
     parser.add_argument("out", nargs="?")
     parser.add_argument("--format", default="parquet", choices=("parquet", "csv"))
+    options = ("start", "end", "page_limit", "halves")
+    parser.add_argument("--start", type=dt.date.fromisoformat, help="first day, YYYY-MM-DD")
+    parser.add_argument("--end", type=dt.date.fromisoformat, help="day after the last, YYYY-MM-DD")
+    parser.add_argument("--page-limit", type=int, help="pages per day")
+    parser.add_argument("--halves", nargs="+", help="half-year labels such as H1Y2010")
     parser.add_argument("--list", action="store_true")
     parser.add_argument("--ui", action="store_true", help="start the Spark web UI (off by default)")
     args = parser.parse_args()
@@ -44,12 +51,16 @@ def main() -> None:
         return
     if args.job not in available or not args.data_dir or not args.out:
         parser.error(f"need a known job, DATA_DIR and OUT; jobs: {', '.join(sorted(available))}")
+    job = available[args.job]
+    given = {name: getattr(args, name) for name in options if getattr(args, name) is not None}
+    if unknown := set(given) - set(inspect.signature(job).parameters):
+        parser.error(f"{args.job} does not take {', '.join(sorted(unknown))}")
     spark = (
         SparkSession.builder.appName(f"linkscope-{args.job}")
         .config("spark.ui.enabled", "true" if args.ui else "false")
         .getOrCreate()
     )
-    result = available[args.job](spark, args.data_dir)
+    result = job(spark, args.data_dir, **given)
     writer = result.write.mode("errorifexists")
     if args.format == "csv":
         writer.option("header", True).csv(args.out)

@@ -39,23 +39,22 @@ def link_counts(cleaned: DataFrame) -> DataFrame:
 def link_features(cleaned: DataFrame) -> DataFrame:
     """One row per cleaned row with its link's count, lengths, their product and upper-case share.
 
-    The counts are joined back on the link key; adaptive execution splits
-    the partition of a hot link across tasks instead of one task taking it.
+    All features are computed once per link and stored, then joined to the
+    rows. The stored side has one row per key, so adaptive execution can split
+    a hot link's rows over many tasks.
     """
-    hed_len = F.length("hed")
-    return (
-        cleaned.join(link_counts(cleaned), list(LINK_KEY), "inner")
-        .select(
-            parse_page_dt(F.col("page_dt")).alias("page_dt"),
-            "url",
-            "hed",
-            "link_count",
-            F.length("url").alias("url_length"),
-            hed_len.alias("hed_length"),
-            (hed_len.cast("long") * F.length("url")).alias("length_product"),
-            F.try_divide(case_edits(F.col("hed")), hed_len).alias("hed_upper_share"),
-        )
+    hed_len, url_len = F.length("hed"), F.length("url")
+    per_link = link_counts(cleaned).select(
+        *LINK_KEY,
+        "link_count",
+        url_len.alias("url_length"),
+        hed_len.alias("hed_length"),
+        (hed_len.cast("long") * url_len).alias("length_product"),
+        F.try_divide(case_edits(F.col("hed")), hed_len).alias("hed_upper_share"),
     )
+    rows = cleaned.select(parse_page_dt(F.col("page_dt")).alias("page_dt"), *LINK_KEY)
+    joined = rows.join(cut_lineage(per_link), list(LINK_KEY))
+    return joined.select("page_dt", *per_link.columns)
 
 
 def case_edits(hed: Column) -> Column:

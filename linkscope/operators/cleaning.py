@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from linkscope.functions.ids import link_id
-from linkscope.functions.times import is_valid_half, page_dt_text, parse_page_dt
+from linkscope.functions.times import is_valid_half, parse_page_dt
 from linkscope.functions.urls import (
     is_bad_host,
     is_self_host,
@@ -102,10 +102,6 @@ def quarantined_links(links: DataFrame) -> DataFrame:
     return validation_reason(links).where(F.col("reason").isNotNull())
 
 
-def valid_links(links: DataFrame) -> DataFrame:
-    return validation_reason(links).where(F.col("reason").isNull()).drop("reason")
-
-
 def typed_links(valid: DataFrame) -> DataFrame:
     """Valid rows with parsed capture time and its day, for the typed link store."""
     page_dt = parse_page_dt(F.col("page_dt"))
@@ -116,10 +112,6 @@ def typed_links(valid: DataFrame) -> DataFrame:
     )
 
 
-def restore_text_time(typed: DataFrame) -> DataFrame:
-    return typed.withColumn("page_dt", page_dt_text(F.col("page_dt")))
-
-
 # Reference SQL (DuckDB) over a view ``links``: the cleaned rows.
 CLEANED_LINKS_SQL = r"""
 SELECT page_dt,

@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 from linkscope.functions.times import half_label, snapshot_page_dt
 from linkscope.functions.urls import url_key
 from linkscope.operators.anchors import anchor_rows, scan_anchors
-from linkscope.operators.fetches import chosen_bodies, has_content, usable_fetch
+from linkscope.operators.fetches import chosen_bodies, chosen_fetches, has_content, usable_fetch
 from linkscope.profile import DEFAULT_PROFILE, SiteProfile
+from linkscope.session import cut_lineage
 
 
 def day_range(spark: SparkSession, start: dt.date, end: dt.date) -> DataFrame:
@@ -65,14 +66,39 @@ def snapshot_limit(discovered: DataFrame, n: int | None) -> DataFrame:
 
 
 def snapshot_scan(discovered: DataFrame, snapshots: DataFrame) -> DataFrame:
-    """Attach the one usable body of each discovered snapshot; has_body is false when none exists."""
-    bodies = chosen_bodies(snapshots).select(url_key(F.col("snapshot_url")).alias("snapshot_url"), "fetch_id", "html")
-    return discovered.join(bodies, "snapshot_url", "left").withColumn("has_body", F.col("html").isNotNull())
+    """Attach the chosen fetch of each discovered snapshot and its body's size; no body is moved.
+
+    ``stored_url`` is the URL as the fetch has it; has_body is false when no usable fetch exists.
+    """
+    chosen = chosen_fetches(snapshots).withColumnRenamed("snapshot_url", "stored_url")
+    keyed = chosen.withColumn("snapshot_url", url_key(F.col("stored_url")))
+    return discovered.join(keyed, "snapshot_url", "left").withColumn("has_body", F.col("fetch_id").isNotNull())
+
+
+def unlisted_snapshots(discovered: DataFrame, snapshots: DataFrame) -> DataFrame:
+    """Stored snapshots that no index page lists, under the day of their capture time."""
+    url, ts = url_key(F.col("snapshot_url")), snapshot_page_dt(F.col("snapshot_url"))
+    stored = snapshots.select(F.to_date(ts).alias("day"), url.alias("snapshot_url"), ts.alias("page_dt")).distinct()
+    return stored.where(F.col("page_dt").isNotNull()).join(discovered, "snapshot_url", "left_anti")
+
+
+def archive_pages(discovered: DataFrame, snapshots: DataFrame, profile: SiteProfile = DEFAULT_PROFILE) -> DataFrame:
+    """Parsed page of every discovered snapshot; those without a body stay, with NULL anchors.
+
+    Fetches are chosen on their keys alone. Each chosen body then moves once, to
+    the task that scans it, and only its anchors are joined to the listing.
+    """
+    listed = cut_lineage(snapshot_scan(discovered, snapshots))
+    chosen = listed.where("has_body").select(F.col("stored_url").alias("snapshot_url"), "fetch_id").distinct()
+    parsed = parse_pages(chosen_bodies(snapshots, chosen), profile).withColumnRenamed("snapshot_url", "stored_url")
+    return listed.join(parsed, ["stored_url", "fetch_id"], "left").withColumns(
+        {c: F.coalesce(c, F.lit(False)) for c in ("has_content", "has_top_box")}
+    )
 
 
 def stored_pages(snapshots: DataFrame) -> DataFrame:
     """Pages from stored fetches alone: one usable body per URL, day from the capture time."""
-    bodies = chosen_bodies(snapshots)
+    bodies = chosen_bodies(snapshots, chosen_fetches(snapshots))
     ts = snapshot_page_dt(F.col("snapshot_url"))
     return bodies.select(
         F.to_date(ts).alias("day"), "snapshot_url", ts.alias("page_dt"), "fetch_id", "html",
@@ -80,8 +106,7 @@ def stored_pages(snapshots: DataFrame) -> DataFrame:
     ).where(F.col("page_dt").isNotNull())
 
 
-def parse_pages(pages: DataFrame, profile: SiteProfile = DEFAULT_PROFILE, gate: bool = True,
-                spread: bool = False) -> DataFrame:
+def parse_pages(pages: DataFrame, profile: SiteProfile = DEFAULT_PROFILE, gate: bool = True) -> DataFrame:
     """Gate bodies on the logo bytes, then scan anchors of the rest.
 
     The gate runs in the JVM before the Python step, so pages without
@@ -90,5 +115,5 @@ def parse_pages(pages: DataFrame, profile: SiteProfile = DEFAULT_PROFILE, gate:
     gated = pages.withColumn("has_content", has_content(F.col("html"), profile))
     if gate:
         gated = gated.withColumn("html", F.when(F.col("has_content"), F.col("html")))
-    parsed = scan_anchors(gated, profile, spread=spread)
+    parsed = scan_anchors(gated, profile)
     return parsed.withColumn("has_top_box", F.coalesce(F.col("has_top_box"), F.lit(False)))

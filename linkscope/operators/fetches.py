@@ -1,8 +1,8 @@
 """Crawl health: snapshot times, content gate, repeated and failed fetches, encodings, sizes.
 
-Bodies are large, so no operator shuffles them: bodies are reduced to a
-SHA-256 digest or a byte length inside the scan stage, and only those
-travel.
+Bodies are large, so they are reduced to a SHA-256 digest or a byte length
+inside the scan stage, and only those travel. Jobs that read pages move each
+chosen body once, in ``chosen_bodies``.
 """
 
 from __future__ import annotations
@@ -60,11 +60,21 @@ def fetch_dedup(snaps: DataFrame) -> DataFrame:
     )
 
 
-def chosen_bodies(snaps: DataFrame) -> DataFrame:
-    """The one usable body per snapshot URL (smallest usable fetch_id)."""
-    ok = snaps.where(usable_fetch())
-    best = ok.groupBy("snapshot_url").agg(F.min("fetch_id").alias("fetch_id"))
-    return ok.join(best, ["snapshot_url", "fetch_id"], "left_semi").select("snapshot_url", "fetch_id", "html")
+def chosen_fetches(snaps: DataFrame) -> DataFrame:
+    """The smallest usable fetch id of every snapshot URL, with the size of its body."""
+    fetch = F.struct("fetch_id", F.octet_length("html").alias("body_bytes"))
+    best = snaps.where(usable_fetch()).groupBy("snapshot_url").agg(F.min(fetch).alias("fetch"))
+    return best.select("snapshot_url", "fetch.fetch_id", "fetch.body_bytes")
+
+
+def chosen_bodies(snaps: DataFrame, chosen: DataFrame) -> DataFrame:
+    """Bodies of the fetches in ``chosen`` (``snapshot_url, fetch_id``), dealt over the cluster by key.
+
+    The shuffle also spreads pages that are stored in few files over all cores,
+    which the scan for anchors needs.
+    """
+    key = ["snapshot_url", "fetch_id"]
+    return snaps.where(usable_fetch()).select(*key, "html").join(chosen.select(*key).hint("shuffle_hash"), key, "left_semi")
 
 
 def index_fetch_summary(index: DataFrame) -> DataFrame:

@@ -10,9 +10,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+
 from linkscope.operators.cleaning import ENRICHED_LINKS_SQL as _E, page_dt_sql as _pdt
+from linkscope.operators.ordering import with_previous, with_running_sum
 
 LINK_KEY = ("url", "hed")
+#: Captures in which one task looks for the runs of a link.
+RUN_BLOCK = 4096
 
 
 def _timed(enriched: DataFrame) -> DataFrame:
@@ -32,29 +36,37 @@ def link_lifetimes(enriched: DataFrame) -> DataFrame:
 
 
 def capture_sequence(present: DataFrame) -> DataFrame:
-    """Distinct capture times of ``present`` numbered in time order (one row per capture).
-
-    The capture list grows with the archive's span, not with the rows; it is
-    numbered with a single ordered window over that small table. Taking it
-    from the (link, capture) pairs lets the plan reuse their exchange instead
-    of scanning the rows again.
-    """
-    caps = present.select("page_dt").distinct()
-    return caps.withColumn("seq", F.row_number().over(Window.orderBy("page_dt")))
+    """Distinct capture times of ``present``, numbered from 1 in time order (``page_dt, seq``)."""
+    return with_running_sum(present.select("page_dt").distinct(), ["page_dt"], F.lit(1), "seq")
 
 
 def link_presence_runs(enriched: DataFrame) -> DataFrame:
-    """Maximal runs of consecutive captures holding each link (gaps-and-islands)."""
+    """Maximal runs of consecutive captures holding each link.
+
+    Runs are found within blocks of captures, so a link that is always there is
+    spread over many tasks. Only runs that touch the edge of a block are then
+    joined per link: at most two for each block.
+    """
     present = _timed(enriched).select(*LINK_KEY, "page_dt").distinct()
-    seq = capture_sequence(present)
-    numbered = present.join(seq, "page_dt")
-    w = Window.partitionBy(*LINK_KEY).orderBy("seq")
-    islands = numbered.withColumn("island", F.col("seq") - F.row_number().over(w))
-    return islands.groupBy(*LINK_KEY, "island").agg(
+    numbered = present.join(capture_sequence(present), "page_dt").withColumn("block", F.floor(F.col("seq") / RUN_BLOCK))
+    in_block = Window.partitionBy(*LINK_KEY, "block").orderBy("seq")
+    runs = numbered.withColumn("island", F.col("seq") - F.row_number().over(in_block)).groupBy(*LINK_KEY, "block", "island").agg(
         F.min("page_dt").alias("run_start"),
         F.max("page_dt").alias("run_end"),
         F.count(F.lit(1)).alias("captures"),
-    ).drop("island")
+        F.min("seq").alias("first"),
+        F.max("seq").alias("last"),
+    )
+    at_edge = (F.col("first") % RUN_BLOCK == 0) | (F.col("last") % RUN_BLOCK == RUN_BLOCK - 1)
+    placed = runs.withColumn("part", F.when(at_edge, F.lit(-1)).otherwise(F.col("block")))
+    in_part = Window.partitionBy(*LINK_KEY, "part").orderBy("first")
+    begins = F.coalesce(F.lag("last").over(in_part) != F.col("first") - 1, F.lit(True))
+    marked = placed.withColumn("begins", begins.cast("int"))
+    return marked.withColumn("run", F.sum("begins").over(in_part)).groupBy(*LINK_KEY, "part", "run").agg(
+        F.min("run_start").alias("run_start"),
+        F.max("run_end").alias("run_end"),
+        F.sum("captures").alias("captures"),
+    ).drop("part", "run")
 
 
 def time_on_top(enriched: DataFrame) -> DataFrame:
@@ -87,55 +99,38 @@ def headline_edits(enriched: DataFrame) -> DataFrame:
 
 
 def url_variants(enriched: DataFrame) -> DataFrame:
-    """Headlines seen with more than one URL, one row per (hed, url)."""
+    """Headlines seen with more than one URL, one row per (hed, url).
+
+    A headline such as "NEXT >" can have a new URL on every capture, so its
+    URLs are counted with partial sums and joined back, never gathered.
+    """
     pairs = (
         _timed(enriched).where(F.col("hed") != "")
         .groupBy("hed", "url").agg(F.min("page_dt").alias("first_seen"), F.max("page_dt").alias("last_seen"))
     )
-    return (
-        pairs.withColumn("variants", F.count(F.lit(1)).over(Window.partitionBy("hed")).cast("int"))
-        .where(F.col("variants") >= 2)
-    )
+    variants = pairs.groupBy("hed").agg(F.count(F.lit(1)).cast("int").alias("variants")).where(F.col("variants") >= 2)
+    return pairs.join(variants, "hed")
 
 
 def snapshot_churn(enriched: DataFrame) -> DataFrame:
     """Links added, removed and kept between each capture and the one before it.
 
-    A link present in capture i is 'kept' when it is also in capture i-1 and
-    'added' otherwise; it is 'removed' at i+1 when absent there. Each
-    (link, capture) pair is compared only with its own link's previous
-    capture, so no capture's link set is ever gathered into one task.
+    Each (link, capture) pair is counted for its own capture and, as 'before',
+    for the next one. What a link is at a capture follows from these two marks,
+    so neither a link's history nor a capture's links are ever sorted in one task.
     """
     present = _timed(enriched).select(*LINK_KEY, "page_dt").distinct()
     seq = capture_sequence(present)
-    numbered = present.join(seq, "page_dt")
-    w = Window.partitionBy(*LINK_KEY).orderBy("seq")
-    marks = numbered.select(
-        "seq",
-        (F.lag("seq").over(w) == F.col("seq") - 1).alias("was_there"),
-        (F.lead("seq").over(w) == F.col("seq") + 1).alias("stays"),
-    )
-    arrivals = marks.groupBy("seq").agg(
-        F.count_if(F.coalesce(F.col("was_there"), F.lit(False))).alias("kept"),
-        F.count_if(~F.coalesce(F.col("was_there"), F.lit(False))).alias("added"),
-    )
-    departures = (
-        marks.where(~F.coalesce(F.col("stays"), F.lit(False)))
-        .groupBy((F.col("seq") + 1).alias("seq")).agg(F.count(F.lit(1)).alias("removed"))
+    mark = lambda ahead: F.struct((F.col("seq") + ahead).alias("seq"), F.lit(not ahead).alias("here"), F.lit(bool(ahead)).alias("before"))
+    marks = present.join(seq, "page_dt").select(*LINK_KEY, F.inline(F.array(mark(0), mark(1))))
+    states = marks.groupBy(*LINK_KEY, "seq").agg(F.max("here").alias("here"), F.max("before").alias("before"))
+    changes = states.groupBy("seq").agg(
+        F.count_if(F.col("here") & ~F.col("before")).alias("added"),
+        F.count_if(~F.col("here") & F.col("before")).alias("removed"),
+        F.count_if(F.col("here") & F.col("before")).alias("kept"),
     )
     prev = seq.select((F.col("seq") + 1).alias("seq"), F.col("page_dt").alias("prev_page_dt"))
-    return (
-        seq.join(prev, "seq", "inner")
-        .join(arrivals, "seq", "left")
-        .join(departures, "seq", "left")
-        .select(
-            "page_dt",
-            "prev_page_dt",
-            F.coalesce("added", F.lit(0)).cast("long").alias("added"),
-            F.coalesce("removed", F.lit(0)).cast("long").alias("removed"),
-            F.coalesce("kept", F.lit(0)).cast("long").alias("kept"),
-        )
-    )
+    return seq.join(prev, "seq").join(changes, "seq").select("page_dt", "prev_page_dt", "added", "removed", "kept")
 
 
 def churn_by_hour(churn: DataFrame) -> DataFrame:
@@ -167,15 +162,11 @@ def daily_top_stories(enriched: DataFrame) -> DataFrame:
 
 
 def coverage_gaps(times: DataFrame, min_gap_hours: float = 24.0) -> DataFrame:
-    """Consecutive distinct capture times more than ``min_gap_hours`` apart.
-
-    ``times`` has one column page_dt. Distinct capture times grow with the
-    archive span (one every few minutes at most), so the single ordered
-    window runs over a small table.
-    """
-    caps = times.where(F.col("page_dt").isNotNull()).distinct()
-    w = Window.orderBy("page_dt")
-    gaps = caps.select(F.lag("page_dt").over(w).alias("gap_start"), F.col("page_dt").alias("gap_end"))
+    """Consecutive distinct capture times (``page_dt``) more than ``min_gap_hours`` apart."""
+    captures = times.where(F.col("page_dt").isNotNull()).distinct()
+    gaps = with_previous(captures, ["page_dt"]).select(
+        F.col("previous.page_dt").alias("gap_start"), F.col("page_dt").alias("gap_end")
+    )
     seconds = F.timestamp_diff("SECOND", F.col("gap_start"), F.col("gap_end"))
     return gaps.where(seconds > min_gap_hours * 3600).select(
         "gap_start", "gap_end", (seconds / 3600.0).alias("gap_hours")

@@ -10,10 +10,12 @@ from pyspark.sql import functions as F
 from linkscope.functions.times import half_label
 from linkscope.operators import discovery, fetches, regions
 from linkscope.operators.anchors import anchor_rows
+from linkscope.operators.ordering import with_previous, with_running_sum
 from linkscope.plans.inputs import index_pages, snapshots
-from linkscope.session import few_splits
+from linkscope.session import cut_lineage
 
 SAMPLE_PER_DAY = 2
+CAPTURE_ORDER = ["page_dt", "snapshot_url"]
 
 
 def _discovered(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -34,35 +36,31 @@ def snapshot_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every discovered snapshot with its chosen fetch, body size and whether a body exists."""
     scanned = discovery.snapshot_scan(_discovered(spark, data_dir), snapshots(spark, data_dir))
     return scanned.select(
-        "day", "snapshot_url", "page_dt", "index_pos", "fetch_id",
-        F.octet_length("html").alias("body_bytes"),
+        "day", "snapshot_url", "page_dt", "index_pos", "fetch_id", "body_bytes",
         F.when(F.col("has_body"), F.lit("found")).otherwise(F.lit("missing")).alias("body_status"),
     )
 
 
-def _archive_regions(spark: SparkSession, data_dir: str, n: int | None = None) -> DataFrame:
-    snaps = snapshots(spark, data_dir)
-    disc = discovery.snapshot_limit(_discovered(spark, data_dir), n)
-    scanned = discovery.snapshot_scan(disc, snaps)
-    return regions.with_regions(discovery.parse_pages(scanned, spread=few_splits(snaps)))
+def _archive_regions(spark: SparkSession, data_dir: str) -> DataFrame:
+    return regions.with_regions(discovery.archive_pages(_discovered(spark, data_dir), snapshots(spark, data_dir)))
 
 
 def _stored_regions(spark: SparkSession, data_dir: str) -> DataFrame:
-    snaps = snapshots(spark, data_dir)
-    parsed = discovery.parse_pages(discovery.stored_pages(snaps), spread=few_splits(snaps))
-    return regions.with_regions(parsed)
+    return regions.with_regions(discovery.parse_pages(discovery.stored_pages(snapshots(spark, data_dir))))
 
 
 def extract_anchors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every anchor of every stored snapshot body, in document order."""
-    snaps = snapshots(spark, data_dir)
-    parsed = discovery.parse_pages(discovery.stored_pages(snaps), gate=False, spread=few_splits(snaps))
+    parsed = discovery.parse_pages(discovery.stored_pages(snapshots(spark, data_dir)), gate=False)
     return anchor_rows(parsed, ["snapshot_url", "page_dt"])
 
 
 def page_status(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One status per discovered snapshot: missing, no_content, too_few_links, no_top_box, no_logo, no_boundary or ok."""
-    return _archive_regions(spark, data_dir).select(
+    """One status per listed or stored snapshot: missing, no_content, too_few_links, no_top_box, no_logo, no_boundary or ok."""
+    snaps = snapshots(spark, data_dir)
+    listed = cut_lineage(_discovered(spark, data_dir))
+    every = listed.unionByName(discovery.unlisted_snapshots(listed, snaps), allowMissingColumns=True)
+    return regions.with_regions(discovery.archive_pages(every, snaps)).select(
         "day", "snapshot_url", "page_dt", "layout", F.size("anchors").alias("anchors"), "status"
     )
 
@@ -87,15 +85,14 @@ def splash_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The splash headline of every ok capture over time, and whether it changed since the capture before."""
     r = _stored_regions(spark, data_dir).where(F.col("status") == "ok")
     splash = regions.region_anchors(r, "splash_keys")
-    caps = r.select(
+    caps = cut_lineage(r.select(
         "page_dt", "snapshot_url", "layout",
         F.size(splash).alias("splash_links"),
         F.get(splash, 0)["hed"].alias("splash_hed"),
         F.get(splash, 0)["href"].alias("splash_url"),
-    )
-    # Captures grow with the archive span, not with link rows: one ordered window.
-    prev = F.lag("splash_url").over(Window.orderBy("page_dt", "snapshot_url"))
-    return caps.withColumn("changed", ~F.coalesce(prev.eqNullSafe(F.col("splash_url")), F.lit(False)))
+    ))
+    ordered = with_previous(caps, CAPTURE_ORDER)
+    return ordered.withColumn("changed", ~F.col("previous.splash_url").eqNullSafe(F.col("splash_url"))).drop("previous")
 
 
 def day_links(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -164,16 +161,12 @@ def page_status_by_layout(spark: SparkSession, data_dir: str) -> DataFrame:
 def splash_dwell(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each stretch of consecutive ok captures showing the same splash link, and how long it stayed.
 
-    Captures are numbered once in time order (a table that grows with the
-    archive span); a stretch ends where the splash URL or headline changes.
+    A stretch ends where the splash URL or headline changes.
     """
     caps = splash_history(spark, data_dir).where(F.col("splash_url").isNotNull())
-    order = Window.orderBy("page_dt", "snapshot_url")
-    changed = ~F.coalesce(
-        (F.lag("splash_url").over(order) == F.col("splash_url")) & (F.lag("splash_hed").over(order) == F.col("splash_hed")),
-        F.lit(False),
-    )
-    stretches = caps.withColumn("stretch", F.sum(changed.cast("int")).over(order))
+    same = (F.col("previous.splash_url") == F.col("splash_url")) & (F.col("previous.splash_hed") == F.col("splash_hed"))
+    begins = F.when(same, 0).otherwise(1)
+    stretches = with_running_sum(with_previous(caps, CAPTURE_ORDER), CAPTURE_ORDER, begins, "stretch")
     return (
         stretches.groupBy("stretch")
         .agg(

@@ -44,19 +44,3 @@ def cut_lineage(df: DataFrame) -> DataFrame:
 
 def table_path(data_dir: str, name: str) -> str:
     return os.path.join(data_dir, f"{name}.parquet") if "://" not in data_dir else f"{data_dir.rstrip('/')}/{name}.parquet"
-
-
-def parallelism(spark: SparkSession) -> int:
-    """Tasks a CPU-heavy stage should have: the cluster's cores, or the shuffle width if larger."""
-    return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
-
-
-
-def few_splits(scan: DataFrame) -> bool:
-    """Whether a plain file scan yields fewer tasks than the cluster has cores.
-
-    Call it on a scan, not on a plan with shuffles: asking an adaptive plan
-    for its partitions would run its stages.
-    """
-    spark = scan.sparkSession
-    return scan.rdd.getNumPartitions() < spark.sparkContext.defaultParallelism
