@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from math import inf
 
 import numpy as np
 import pandas as pd
@@ -23,7 +24,7 @@ from linkscope.llm.tables import read
 SPACE = "▁"
 #: No piece has a space after another character, so words are encoded on their own.
 _WORDS = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+").findall
-KEPT = 400_000
+KEPT = 800_000
 
 
 class PieceLattice:
@@ -35,23 +36,50 @@ class PieceLattice:
         self.spelling = {i: piece.replace(SPACE, " ").encode() for piece, i in self.pieces.items()}
         self.byte_ids = [model.piece_to_id(f"<0x{b:02X}>") for b in range(256)]
         self.spelling.update((i, bytes([b])) for b, i in enumerate(self.byte_ids))
-        self.longest = max(map(len, self.pieces))
+        #: Length of the longest piece with these last three characters.
+        self.reach: dict[str, int] = {}
+        for piece in self.pieces:
+            self.reach[piece[-3:]] = max(len(piece), self.reach.get(piece[-3:], 0))
+        self.growth: dict[str, list[tuple[float, str, str]] | None] = {}
         self.joins: dict[tuple[str, str], bool] = {}
         self.known: dict[str, bytes] = {}
 
-    def _stays_apart(self, left: str, right: str) -> bool:
-        """Whether merging the characters of both, best rank first, ends in exactly these two."""
-        found = self.joins.get((left, right))
-        if found is None:
-            parts = [*left, *right]
+    def _merges(self, piece: str) -> list[tuple[float, str, str]] | None:
+        """How a piece grows from characters: each merge's rank, and the first and last part before it.
+
+        The last entry is the whole piece, with nothing left to merge; None if merging never makes it whole.
+        """
+        if piece not in self.growth:
+            parts, steps = [*piece], []
             while len(parts) > 1:
-                ranks = [self.rank.get(a + b, np.inf) for a, b in zip(parts, parts[1:], strict=False)]
+                ranks = [self.rank.get(a + b, inf) for a, b in zip(parts, parts[1:], strict=False)]
                 best = min(ranks)
-                if best == np.inf:
+                if best == inf:
                     break
+                steps.append((best, parts[0], parts[-1]))
                 at = ranks.index(best)
                 parts[at : at + 2] = [parts[at] + parts[at + 1]]
-            found = parts == [left, right]
+            self.growth[piece] = [*steps, (inf, piece, piece)] if len(parts) == 1 else None
+        return self.growth[piece]
+
+    def _stays_apart(self, left: str, right: str) -> bool:
+        """Whether merging the characters of both, best rank first, never joins parts across their border."""
+        found = self.joins.get((left, right))
+        if found is None:
+            a, b = self._merges(left), self._merges(right)
+            i = j = 0
+            found = a is not None and b is not None
+            while found:
+                (rank_a, _, before), (rank_b, after, _) = a[i], b[j]
+                across = self.rank.get(before + after, inf)
+                if across < rank_a and across <= rank_b:
+                    found = False
+                elif rank_a == rank_b == inf:
+                    break
+                elif rank_a <= rank_b:
+                    i += 1
+                else:
+                    j += 1
             if len(self.joins) < KEPT:
                 self.joins[left, right] = found
         return found
@@ -60,7 +88,7 @@ class PieceLattice:
         """Fold over end positions; characters outside the vocabulary are edges of their own."""
         last = [""]
         for end in range(1, len(word) + 1):
-            for start in range(max(0, end - self.longest), end):
+            for start in range(max(0, end - self.reach.get(word[max(0, end - 3) : end], 2)), end):
                 piece = word[start:end]
                 if (piece in self.pieces or end - start == 1) and (not start or self._stays_apart(last[start], piece)):
                     last.append(piece)
