@@ -9,8 +9,8 @@ from linkscope.llm.encoding import tokenizer_path
 from linkscope.llm.line_dedup import drop_repeated_lines
 from linkscope.llm.near_duplicates import near_duplicate_classes
 from linkscope.llm.packing import pack
-from linkscope.llm.quality_classifier import fit_on_labels, score_texts
-from linkscope.llm.quality_rules import rate_documents
+from linkscope.llm.quality_classifier import accepted_by_model, fit_on_labels
+from linkscope.llm.quality_rules import accepted_by_rules
 from linkscope.llm.tables import read, stored
 
 
@@ -21,13 +21,13 @@ def _only(docs: DataFrame, ids: DataFrame) -> DataFrame:
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that fail the fixed rules or lie outside their source's fences."""
-    return _only(docs, rate_documents(docs).where("kept"))
+    return accepted_by_rules(docs)
 
 
 def apply_quality_classifier(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that the classifier, fitted on the labelled ones, does not accept."""
     model = fit_on_labels(docs, read(spark, sf_dir, "labels"))
-    return _only(docs, score_texts(docs, model).where("predicted = 1"))
+    return accepted_by_model(docs, model)
 
 
 def apply_line_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

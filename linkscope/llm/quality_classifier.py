@@ -25,6 +25,8 @@ MARKS = b"!?"
 SPACES = b" \t\n\r\x0b\x0c"
 PLAIN_WORDS = 20
 ACCEPT = 0.7
+#: Labels used for a fit; the model has some ninety parameters, so more would hardly change it.
+FIT_LABELS = 100_000
 
 
 def text_statistics(text: str | None) -> np.ndarray:
@@ -123,18 +125,26 @@ def fit(labelled: DataFrame, shrinkage: float = 0.02) -> QualityModel:
     return QualityModel(means, whiten, weights)
 
 
+def quality_score(text: Column, model: QualityModel) -> Column:
+    """The score of each text; it is the only input, so rows stay where they are."""
+
+    @F.pandas_udf("double")
+    def score(texts: pd.Series) -> pd.Series:
+        rows = [text_statistics(t) for t in texts]
+        return pd.Series(model.score(np.array(rows).reshape(-1, len(STATISTICS))))
+
+    return score(text)
+
+
 def score_texts(docs: DataFrame, model: QualityModel) -> DataFrame:
-    """``doc_id, score, predicted`` for every row; the text is the only input of the score."""
+    """``doc_id, score, predicted`` for every row."""
+    scored = docs.select("doc_id", quality_score(F.col("text"), model).alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= ACCEPT).cast("int"))
 
-    def scored(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            if not len(batch):
-                continue
-            score = model.score(np.stack([text_statistics(text) for text in batch["text"]]))
-            yield pd.DataFrame({"doc_id": batch["doc_id"], "score": score, "predicted": (score >= ACCEPT).astype("int32")})
 
-    kind = docs.schema["doc_id"].dataType.simpleString()
-    return docs.select("doc_id", "text").mapInPandas(scored, f"doc_id {kind}, score double, predicted int")
+def accepted_by_model(docs: DataFrame, model: QualityModel) -> DataFrame:
+    """The rows of ``docs`` that the model accepts, with all their columns."""
+    return docs.where(quality_score(F.col("text"), model) >= ACCEPT)
 
 
 def is_held_out() -> Column:
@@ -142,9 +152,15 @@ def is_held_out() -> Column:
     return F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2
 
 
-def fit_on_labels(docs: DataFrame, labels: DataFrame) -> QualityModel:
-    known = labels.where(~is_held_out()).select("doc_id", "quality")
-    return fit(docs.select("doc_id", "text").join(known, "doc_id"))
+def fit_on_labels(docs: DataFrame, labels: DataFrame, most_labels: int = FIT_LABELS) -> QualityModel:
+    """Fit on at most ``most_labels`` labels, chosen by a hash of their document's id.
+
+    The bound makes the labels small enough to send to the texts, which then
+    need not be shuffled.
+    """
+    known = labels.where(~is_held_out() & F.col("quality").isin(0, 1)).select("doc_id", "quality")
+    chosen = known.orderBy(F.xxhash64("doc_id"), "quality").limit(most_labels)
+    return fit(docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id"))
 
 
 def quality_classifier(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -76,10 +76,13 @@ def _repeated_words(tokens: Column) -> Column:
     )
 
 
-def text_metrics(docs: DataFrame) -> DataFrame:
-    """Word, symbol and repetition counts of every whole text; a NULL text counts as empty."""
+def text_metrics(docs: DataFrame, *carried: str) -> DataFrame:
+    """Word, symbol and repetition counts of every whole text; a NULL text counts as empty.
+
+    The columns ``carried`` are passed on unchanged.
+    """
     text = F.coalesce("text", F.lit(""))
-    split = docs.select("doc_id", "lang", "source", text.alias("text"), words(F.col("text")).alias("words"))
+    split = docs.select("doc_id", "lang", "source", text.alias("text"), words(F.col("text")).alias("words"), *carried)
     counts = {
         "n_words": F.size("words"),
         "word_chars": F.length(F.array_join("words", "")),
@@ -88,7 +91,7 @@ def text_metrics(docs: DataFrame) -> DataFrame:
         "n_repeat_words": _repeated_words(F.col("words")),
         "n_upper": _without(F.col("text"), r"\p{Lu}+"),
     }
-    return split.select("doc_id", "lang", "source", *(c.cast("long").alias(n) for n, c in counts.items()))
+    return split.select("doc_id", "lang", "source", *(c.cast("long").alias(n) for n, c in counts.items()), *carried)
 
 
 def source_fences(metrics: DataFrame, spread: float = 4.0, min_docs: int = 200) -> DataFrame:
@@ -117,14 +120,12 @@ def source_fences(metrics: DataFrame, spread: float = 4.0, min_docs: int = 200)
     )
 
 
-def rate_documents(docs: DataFrame) -> DataFrame:
-    """One verdict per row of ``docs`` (``doc_id, text, lang, source``; further columns are ignored).
+def _judged(metrics: DataFrame) -> DataFrame:
+    """``metrics`` with its fences, ``base_failed`` and ``kept``.
 
-    Rows with a NULL text have no words and fail; a NULL language or source is a
-    group of its own. Repeated rows each get the same verdict.
+    The fences are stored first, so that Spark knows their size when it picks the join.
     """
-    metrics = stored(text_metrics(docs), "quality-metrics")
-    fences = source_fences(metrics)
+    fences = stored(source_fences(metrics), "quality-fences")
     base_failed = (F.col("n_words") < MIN_WORDS) | (
         100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words")
     )
@@ -132,13 +133,32 @@ def rate_documents(docs: DataFrame) -> DataFrame:
     for t in traits():
         inside = inside & (t.value <= F.col(f"max_{t.name}"))
     same = metrics["lang"].eqNullSafe(fences["of_lang"]) & metrics["source"].eqNullSafe(fences["of_source"])
-    return metrics.join(fences, same, "left").select(
+    judged = metrics.join(fences, same, "left")
+    return judged.withColumns({"base_failed": base_failed, "kept": ~base_failed & inside})
+
+
+def rate_documents(docs: DataFrame) -> DataFrame:
+    """One verdict per row of ``docs`` (``doc_id, text, lang, source``; further columns are ignored).
+
+    Rows with a NULL text have no words and fail; a NULL language or source is a
+    group of its own. Repeated rows each get the same verdict.
+    """
+    return _judged(stored(text_metrics(docs), "quality-metrics")).select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
-        base_failed.alias("base_failed"), (~base_failed & inside).alias("kept"),
-        "n_upper", *(f"max_{t.name}" for t in traits()),
+        "base_failed", "kept", "n_upper", *(f"max_{t.name}" for t in traits()),
     )
 
 
+def accepted_by_rules(docs: DataFrame) -> DataFrame:
+    """The rows of ``docs`` that ``rate_documents`` keeps, with all their columns.
+
+    Rows are stored next to their counts, so no text is shuffled to meet its verdict.
+    """
+    whole = docs.withColumn("whole_row", F.struct(*docs.columns))
+    judged = _judged(stored(text_metrics(whole, "whole_row"), "quality-metrics"))
+    return judged.where("kept").select("whole_row.*")
+
+
 def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rate every document: counts, the fixed rules and the adaptive verdict."""
     return rate_documents(read(spark, data_dir, "documents"))
