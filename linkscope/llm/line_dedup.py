@@ -1,12 +1,12 @@
-"""Remove passages that repeat across the corpus, found as content-defined chunks of lines.
+"""Remove passages that repeat across the corpus, whatever lines surround them.
 
-A rolling hash over the hashes of neighbouring lines decides where chunks end,
-so lines added or removed before a passage do not move its chunks. A line long
-enough to be a passage is always a chunk of its own. Chunks whose hash repeats
-are compared byte by byte, and all but the first copy are cut out.
+A passage is a run of whole lines, large enough by the sizes below. Every text is
+laid out in overlapping runs just large enough to count. Which runs a passage
+holds depends on its own lines only, and together they cover it, so a repeated
+passage is found from its first line to its last. All but the first copy are cut.
 
-Everything is a DataFrame expression. Chunk hashes are shuffled for the whole
-corpus, chunk texts only where a hash repeats.
+Everything is a DataFrame expression. Runs are shuffled as digests; texts move
+once, to be cut.
 """
 
 from __future__ import annotations
@@ -16,69 +16,83 @@ from pyspark.sql import functions as F
 
 from linkscope.llm.tables import let, read, stored, words
 
-#: One line in so many ends a chunk, on average.
-LINES_PER_CHUNK = 3
-#: Chunks below these sizes stay: short lines such as headings and licences repeat legitimately.
-PASSAGE_WORDS = 50
-CHUNK_WORDS = 20
-#: No line of ``PASSAGE_WORDS`` words is shorter than this.
-PASSAGE_BYTES = 2 * PASSAGE_WORDS - 1
+#: Smaller passages stay: short lines such as headings and licences repeat legitimately.
+LINE_WORDS = 50
+RUN_WORDS = 20
+#: No line of ``LINE_WORDS`` words is shorter than this.
+LINE_BYTES = 2 * LINE_WORDS - 1
+#: A run is first packed in one number, its first line times this plus its last line.
+PACK = 1 << 32
 
 
-def line_chunks(text: Column) -> Column:
-    """A text as an array of chunks, each an array of lines; joined with line feeds they are the text."""
+def _lines(text: Column) -> Column:
+    return F.split(F.coalesce(text, F.lit("")), "\n")
 
-    def ends(lines: Column) -> Column:
-        long = lambda at: F.octet_length(F.get(lines, at)) >= PASSAGE_BYTES
-        rolling = lambda i: F.pmod(F.xxhash64(F.get(lines, i - 2), F.get(lines, i - 1)), F.lit(LINES_PER_CHUNK)) == 0
-        return F.filter(
-            F.sequence(F.lit(1), F.size(lines)), lambda i: (i == F.size(lines)) | long(i - 1) | long(i) | rolling(i)
-        )
 
-    def cut(lines: Column) -> Column:
-        before = lambda e, k: F.coalesce(F.get(e, k - 1), F.lit(0))
+def _digest(lines: Column) -> Column:
+    """128 bits of SHA-256: runs with the same digest are taken for the same bytes."""
+    return F.substring(F.unhex(F.sha2(F.array_join(lines, "\n"), 256)), 1, 16)
+
+
+def line_runs(text: Column) -> Column:
+    """The smallest passages of a text as ``start, end, digest``, lines numbered from 0.
+
+    These are single lines of ``LINE_WORDS`` words and, for every ``RUN_WORDS``
+    words in a row that touch several lines, those lines. More than
+    ``RUN_WORDS`` words of one line add no further run, so they are left out.
+    """
+
+    def single(lines: Column) -> Column:
+        long = lambda line: (F.octet_length(line) >= LINE_BYTES) & (F.size(words(line)) >= LINE_WORDS)
+        return F.transform(lines, lambda line, i: F.when(long(line), i.cast("long") * (PACK + 1)))
+
+    def several(lines: Column) -> Column:
+        line_of_word = F.flatten(
+            F.transform(lines, lambda line, i: F.array_repeat(i.cast("long"), F.least(F.size(words(line)), F.lit(RUN_WORDS))))
+        )
         return let(
-            ends(lines),
-            lambda e: F.transform(e, lambda end, k: F.slice(lines, before(e, k) + 1, end - before(e, k))),
+            line_of_word,
+            lambda at: F.transform(
+                F.slice(at, RUN_WORDS, F.size(at)),
+                lambda end, w: F.when(F.get(at, w) < end, F.get(at, w) * PACK + end),
+            ),
         )
 
-    return let(F.split(F.coalesce(text, F.lit("")), "\n"), cut)
-
+    def runs(lines: Column) -> Column:
+        packed = F.array_compact(F.array_distinct(F.concat(single(lines), several(lines))))
+        start, end = lambda r: F.shiftright(r, 32).cast("int"), lambda r: (r % PACK).cast("int")
+        return F.transform(
+            packed,
+            lambda r: F.struct(
+                start(r).alias("start"),
+                end(r).alias("end"),
+                _digest(F.slice(lines, start(r) + 1, end(r) - start(r) + 1)).alias("digest"),
+            ),
+        )
 
-def _is_passage(chunk: Column, n_lines: Column) -> Column:
-    n_words = F.size(words(chunk))
-    return (n_words >= PASSAGE_WORDS) | ((n_lines > 1) & (n_words >= CHUNK_WORDS))
+    return let(_lines(text), runs)
 
 
-def repeated_chunks(docs: DataFrame) -> DataFrame:
-    """``of_doc, of_text, drop``: per document the numbers of the chunks that occur earlier.
+def repeated_lines(docs: DataFrame) -> DataFrame:
+    """``of_doc, of_text, drop``: per document the numbers of the lines in passages that occur earlier.
 
     A document is named by its id and the hash of its text. The first copy is
-    the one in the smallest document id.
+    the one in the smallest document id. A run that overlaps its own first copy
+    is part of that copy and stays.
     """
-    chunks = docs.select("doc_id", F.xxhash64("text").alias("version"), line_chunks(F.col("text")).alias("chunks"))
-    large = lambda c: F.octet_length(F.array_join(c, "\n")) >= 2 * CHUNK_WORDS - 1
-    hashes = F.transform("chunks", lambda c: F.when(large(c), F.xxhash64(c)))
-    placed = stored(
-        chunks.select("doc_id", "version", F.posexplode(hashes).alias("at", "hash")).where("hash is not null"),
-        "line-chunks",
-    )
-    repeated = placed.groupBy("hash").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("hash")
-    suspects = placed.join(repeated, "hash").groupBy("doc_id", "version").agg(F.collect_set("at").alias("at"))
-    place = F.struct("doc_id", "version", "at")
-    texts = (
-        docs.select("doc_id", F.xxhash64("text").alias("version"), "text")
-        .join(suspects, ["doc_id", "version"])
-        .select("doc_id", "version", line_chunks(F.col("text")).alias("chunks"), F.explode("at").alias("at"))
-        .select("doc_id", "version", "at", F.get("chunks", F.col("at")).alias("lines"))
-        .select(place.alias("place"), F.array_join("lines", "\n").alias("chunk"), F.size("lines").alias("n_lines"))
-        .where(_is_passage(F.col("chunk"), F.col("n_lines")))
+    version = F.xxhash64("text").alias("version")
+    placed = stored(docs.select("doc_id", version, F.inline(line_runs(F.col("text")))), "line-runs")
+    place = F.struct("doc_id", "version", "start", "end")
+    counted = placed.groupBy("digest").agg(F.min(place).alias("first"), F.count(F.lit(1)).alias("n"))
+    first = stored(counted.where("n > 1").select("digest", "first"), "first-copies")
+    in_first = (
+        F.col("doc_id").eqNullSafe(F.col("first.doc_id"))
+        & (F.col("version") == F.col("first.version"))
+        & (F.col("start") <= F.col("first.end"))
     )
-    copies = stored(texts.select("place", "chunk"), "chunk-copies")
-    first = copies.groupBy("chunk").agg(F.min("place").alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1")
-    later = copies.join(first, "chunk").where(F.col("place") != F.col("first"))
-    return later.groupBy(F.col("place.doc_id").alias("of_doc"), F.col("place.version").alias("of_text")).agg(
-        F.collect_set("place.at").alias("drop")
+    later = placed.join(first, "digest").where(~in_first)
+    return later.groupBy(F.col("doc_id").alias("of_doc"), F.col("version").alias("of_text")).agg(
+        F.array_distinct(F.flatten(F.collect_set(F.sequence("start", "end")))).alias("drop")
     )
 
 
@@ -88,10 +102,12 @@ def drop_repeated_lines(docs: DataFrame) -> DataFrame:
     A text that only repeats earlier ones becomes empty; NULL stays NULL. Rows
     that share id and text are one document and are treated alike.
     """
-    drop = repeated_chunks(docs)
-    same = (docs["doc_id"] == drop["of_doc"]) & (F.xxhash64(docs["text"]) == drop["of_text"])
-    kept = F.filter(line_chunks(docs["text"]), lambda c, i: ~F.array_contains(drop["drop"], i))
-    text = F.when(drop["drop"].isNull(), docs["text"]).otherwise(F.array_join(F.flatten(kept), "\n"))
+    drop = repeated_lines(docs)
+    same = docs["doc_id"].eqNullSafe(drop["of_doc"]) & (F.xxhash64(docs["text"]) == drop["of_text"])
+    kept = lambda lines: F.transform(
+        F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), drop["drop"]), lambda i: F.get(lines, i)
+    )
+    text = F.when(drop["drop"].isNull(), docs["text"]).otherwise(F.array_join(let(_lines(docs["text"]), kept), "\n"))
     return docs.join(drop, same, "left").select(*(text.alias(c) if c == "text" else docs[c] for c in docs.columns))
 
 

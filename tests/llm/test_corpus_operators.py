@@ -112,6 +112,23 @@ def test_repeated_passages_are_cut_once(spark):
     assert kept == {0: made[0], 1: other, 2: "", 3: made[3], 4: None}
 
 
+@pytest.mark.parametrize("n_lines, n_words", [(10, 30), (3, 40), (2, 25)])
+def test_line_dedup_cuts_whole_passages_of_several_lines(spark, n_lines, n_words):
+    rng = random.Random(n_lines)
+    passage = "\n".join(prose(rng, n_words) for _ in range(n_lines))
+    around = [(prose(rng, 8), prose(rng, 12)) for _ in range(8)]
+    made = [f"{before}\n{passage}\n{after}" for before, after in around]
+    kept = {r["doc_id"]: r["text"] for r in drop_repeated_lines(docs(spark, made)).collect()}
+    assert kept == {0: made[0]} | {i: "\n".join(around[i]) for i in range(1, 8)}
+
+
+def test_line_dedup_keeps_one_copy_of_a_line_repeated_in_place(spark):
+    line = prose(random.Random(3), 10)
+    made = ["\n".join([line] * 20), f"{line}\nend"]
+    kept = {r["doc_id"]: r["text"] for r in drop_repeated_lines(docs(spark, made)).collect()}
+    assert kept == {0: f"{line}\n{line}", 1: made[1]}
+
+
 def test_quality_rules_and_classifier_reject_symbols(spark):
     rng = random.Random(4)
     clean = [prose(rng, 60) for _ in range(40)]
