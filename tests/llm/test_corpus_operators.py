@@ -112,7 +112,7 @@ def test_repeated_passages_are_cut_once(spark):
     assert kept == {0: made[0], 1: other, 2: "", 3: made[3], 4: None}
 
 
-@pytest.mark.parametrize("n_lines, n_words", [(10, 30), (3, 40), (2, 25)])
+@pytest.mark.parametrize("n_lines, n_words", [(10, 30), (3, 40), (2, 25), (5, 10), (6, 10), (60, 1)])
 def test_line_dedup_cuts_whole_passages_of_several_lines(spark, n_lines, n_words):
     rng = random.Random(n_lines)
     passage = "\n".join(prose(rng, n_words) for _ in range(n_lines))
