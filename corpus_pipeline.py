@@ -19,6 +19,12 @@ def _only(docs: DataFrame, ids: DataFrame) -> DataFrame:
     return docs.join(ids.select(F.col("doc_id").alias("kept_id")), F.col("doc_id") == F.col("kept_id"), "left_semi")
 
 
+def _identified(docs: DataFrame) -> DataFrame:
+    """``docs`` with an id in every row; a NULL id becomes a hash of the text, from 2^62 on to sort after usual ids."""
+    made = F.shiftrightunsigned(F.xxhash64("text"), 2).bitwiseOR(F.lit(1 << 62))
+    return docs.withColumn("doc_id", F.coalesce("doc_id", made))
+
+
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that fail the fixed rules or lie outside their source's fences."""
     return accepted_by_rules(docs)
@@ -37,8 +43,9 @@ def apply_line_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def apply_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of every class of near duplicates."""
-    return _only(docs, near_duplicate_classes(docs).where("doc_id = component_id"))
+    """Keep the document with the smallest id of every class of near duplicates, and one of its repeated rows."""
+    docs = _identified(docs)
+    return _only(docs, near_duplicate_classes(docs).where("doc_id = component_id")).dropDuplicates(["doc_id", "text"])
 
 
 def apply_packing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from corpus_pipeline import apply_near_duplicates
 from linkscope.llm.chat_format import chat_digest, format_chats, read_turns
 from linkscope.llm.encoding import encoder, tokenizer_path
 from linkscope.llm.line_dedup import drop_repeated_lines
@@ -58,6 +59,16 @@ def test_near_duplicates_equal_brute_force(spark, texts):
     assert found == {i: (len(s), label[i]) for i, s in enumerate(sets)}
 
 
+def test_pipeline_keeps_documents_without_id_and_one_of_repeated_rows(spark):
+    rng = random.Random(6)
+    first, second, third = (prose(rng, 40) for _ in range(3))
+    rows = [(1, first), (1, first), (2, second), (None, second), (None, third), (None, third), (3, first)]
+    made = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = sorted((r["doc_id"], r["text"]) for r in apply_near_duplicates(spark, made, "").collect())
+    assert kept[:2] == [(1, first), (2, second)]
+    assert [(i >= 1 << 62, text) for i, text in kept[2:]] == [(True, third)]
+
+
 def test_token_counts_and_packing_cover_every_text(spark, texts):
     path = tokenizer_path("byte_bpe_50k.json")
     lengths = [len(encoder(path).whole(t or "")) for t in texts]
