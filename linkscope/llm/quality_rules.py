@@ -4,7 +4,7 @@ Fixed rules first reject texts that are too short or mostly repeat themselves.
 The other limits are learnt from the corpus: a KLL sketch of every trait per
 language and source gives the quartiles, and a document is rejected when a
 trait lies far above the upper quartile of its own source. Sketches merge, so
-a source with few documents uses the merged sketch of its language.
+the quartiles of a source lean on those of its language, less the larger it is.
 
 Everything is a DataFrame expression; texts are read once and never shuffled.
 """
@@ -94,12 +94,13 @@ def text_metrics(docs: DataFrame, *carried: str) -> DataFrame:
     return split.select("doc_id", "lang", "source", *(c.cast("long").alias(n) for n, c in counts.items()), *carried)
 
 
-def source_fences(metrics: DataFrame, spread: float = 4.0, min_docs: int = 200) -> DataFrame:
+def source_fences(metrics: DataFrame, spread: float = 4.0, lang_docs: int = 200) -> DataFrame:
     """The highest accepted value of every trait, per language and source.
 
     A fence is the upper quartile plus ``spread`` times the distance between
-    the quartiles. Sources with fewer than ``min_docs`` documents take the
-    quartiles of their whole language from the merged sketches.
+    the quartiles. The quartiles are means of those of the source, weighted by
+    its documents, and those of its whole language, which weigh as ``lang_docs``
+    documents. So no fence jumps when a source grows.
     """
     known = traits()
     by_source = metrics.groupBy("lang", "source").agg(
@@ -109,9 +110,12 @@ def source_fences(metrics: DataFrame, spread: float = 4.0, min_docs: int = 200)
         *(F.kll_merge_agg_double(t.name).alias(f"lang_{t.name}") for t in known)
     )
 
+    def quartile(t: Trait, q: float) -> Column:
+        own, lang = (F.kll_sketch_get_quantile_double(c, F.lit(q)) for c in (t.name, f"lang_{t.name}"))
+        return (F.col("docs") * own + lang_docs * lang) / (F.col("docs") + lang_docs)
+
     def fence(t: Trait) -> Column:
-        sketch = F.when(F.col("docs") >= min_docs, F.col(t.name)).otherwise(F.col(f"lang_{t.name}"))
-        low, high = (F.kll_sketch_get_quantile_double(sketch, F.lit(q)) for q in (0.25, 0.75))
+        low, high = quartile(t, 0.25), quartile(t, 0.75)
         return high + spread * F.greatest(high - low, F.lit(t.least_spread))
 
     both = by_source.join(by_lang, by_source["lang"].eqNullSafe(by_lang["of_lang"]))

@@ -17,7 +17,7 @@ from linkscope.llm.near_duplicates import near_duplicate_classes
 from linkscope.llm.packing import pack, plan_bins
 from linkscope.llm.piece_encoding import lattice
 from linkscope.llm.quality_classifier import fit, score_texts
-from linkscope.llm.quality_rules import rate_documents
+from linkscope.llm.quality_rules import rate_documents, source_fences
 from linkscope.llm.token_counts import count_tokens
 from linkscope.llm.top_k import quantised, search
 
@@ -152,6 +152,21 @@ def test_quality_rules_and_classifier_reject_symbols(spark):
     assert scores["score"].between(0, 1).all()
 
 
+def test_quality_fences_move_smoothly_as_a_source_grows(spark):
+    def fence(n_clean):
+        n_symbols = F.when(F.col("id") < n_clean, 0).otherwise(F.col("id") % 50)
+        made = spark.range(n_clean + 1000).select(
+            F.lit("en").alias("lang"), F.when(F.col("id") < n_clean, "clean").otherwise("hot").alias("source"),
+            F.lit(100).alias("n_words"), F.lit(500).alias("word_chars"), n_symbols.alias("n_symbols"),
+            F.lit(0).alias("n_upper"), F.lit(0).alias("n_repeat_words"),
+        )
+        return source_fences(made).where("of_source = 'clean'").first()["max_symbol_rate"]
+
+    few, below, at, many = map(fence, (2, 199, 200, 20000))
+    assert few > below >= at > many
+    assert below - at < 0.02
+
+
 def test_top_k_is_exact_and_leaves_out_bad_vectors(spark):
     rng = random.Random(2)
     rows = [(i, [rng.gauss(0, 1) for _ in range(6)]) for i in range(60)]
