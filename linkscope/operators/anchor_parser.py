@@ -11,9 +11,11 @@ Recovery rules for broken markup:
 * an end tag closes everything opened inside it, so an unclosed splash
   ``<font>`` ends with its enclosing element; unmatched end tags are ignored;
 * a new ``<a>`` closes an open one;
-* anchors inside ``<script>``/``<style>`` are text, anchors in ``<noscript>`` count;
-* ``href`` is read from the raw tag, decoding only references ending in ';',
-  because real URLs carry bare ampersands such as ``&copy=2``;
+* anchors inside scripts, styles, text areas and other elements that hold only
+  text are text, anchors in ``<noscript>`` count;
+* a tag or comment that the page breaks off is dropped;
+* ``href`` is read from the raw tag, because real URLs carry bare ampersands
+  such as ``&copy=2``, which are not references;
 * bodies are UTF-8, with Windows-1252 as the fallback.
 """
 
@@ -23,13 +25,20 @@ import hashlib
 import html
 import re
 from collections import Counter
+from html.entities import html5
 from html.parser import HTMLParser
 
 VOID_TAGS = frozenset(
     "area base br col embed hr img input keygen link meta param source track wbr".split()
 )
-_RAW_HREF = re.compile(r"""(?<![\w-])href\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.IGNORECASE)
-_TERMINATED_REF = re.compile(r"&(?:#[0-9]+|#[xX][0-9a-fA-F]+|[A-Za-z][A-Za-z0-9]*);")
+#: Elements whose content is text up to their end tag; references count in the first two.
+TEXT_WITH_REFERENCES = ("textarea", "title")
+TEXT_ELEMENTS = (*TEXT_WITH_REFERENCES, "script", "style", "xmp", "iframe", "noembed", "noframes")
+_TAG_NAME = re.compile(r"<[^\s/>]*")
+_ATTRIBUTE = re.compile(r"""([^\s/>=][^\s/>=]*)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]*)))?""")
+_REFERENCE = re.compile(r"&(?:#[0-9]+;?|#[xX][0-9a-fA-F]+;?|[A-Za-z][A-Za-z0-9]*;?)")
+#: What a page can break off inside: a tag, a comment or a declaration, but not a lone '<'.
+_UNFINISHED = re.compile(r"<[A-Za-z!?]|</.").match
 
 
 def _attr_key(attrs) -> str:
@@ -44,14 +53,24 @@ def decode_body(raw: bytes) -> str:
         return raw.decode("cp1252", errors="replace")
 
 
+def _attribute_reference(found: re.Match) -> str:
+    """Inside attributes a name without ';' is a reference only if no '=' follows it."""
+    ref = found.group(0)
+    if ref[1] == "#":
+        return html.unescape(ref)
+    if not ref.endswith(";") and found.string.startswith("=", found.end()):
+        return ref
+    return html5.get(ref[1:], ref)
+
+
 def raw_href(tag_text: str | None) -> str | None:
+    """The first ``href`` of a start tag with its references decoded; '' without a value, None without ``href``."""
     if not tag_text:
         return None
-    m = _RAW_HREF.search(tag_text)
-    if m is None:
-        return None
-    value = next(g for g in m.groups() if g is not None)
-    return _TERMINATED_REF.sub(lambda r: html.unescape(r.group(0)), value)
+    for name, *values in _ATTRIBUTE.findall(tag_text, _TAG_NAME.match(tag_text).end()):
+        if name.lower() == "href":
+            return _REFERENCE.sub(_attribute_reference, "".join(values))
+    return None
 
 
 class _Anchor:
@@ -100,6 +119,8 @@ _SECTION_END = re.compile("[<>]").search
 
 
 class PageScanner(HTMLParser):
+    CDATA_CONTENT_ELEMENTS = TEXT_ELEMENTS
+
     def __init__(self, top_box_id: str, splash_size: str):
         super().__init__(convert_charrefs=True)
         self.top_box_id = top_box_id
@@ -199,9 +220,10 @@ class PageScanner(HTMLParser):
                 self.box_font.depth = depth
 
     def handle_startendtag(self, tag, attrs):
+        """A slash at the end of a start tag means nothing."""
         self.handle_starttag(tag, attrs)
-        if tag not in VOID_TAGS:
-            self.handle_endtag(tag)
+        if tag in TEXT_ELEMENTS:
+            self.set_cdata_mode(tag)
 
     def handle_endtag(self, tag):
         if not self.open_tags[tag]:
@@ -224,6 +246,8 @@ class PageScanner(HTMLParser):
     def handle_data(self, data):
         if not data:
             return
+        if self.cdata_elem in TEXT_WITH_REFERENCES:
+            data = html.unescape(data)
         for font in (self.page_font, self.box_font):
             if font.depth is not None and len(self.stack) == font.depth + 1:
                 font.children += 1
@@ -241,27 +265,32 @@ class PageScanner(HTMLParser):
             self.open_anchor.token("c", data)
 
     def close(self):
-        try:
-            super().close()
-        finally:
-            self._close_from(0)
-
-
-def scan_page(body: bytes | str, top_box_id: str, splash_size: str) -> tuple[bool, list[dict]]:
-    """Return (has_top_box, anchors) for one page body."""
-    text = decode_body(body) if isinstance(body, (bytes, bytearray, memoryview)) else body
-    if isinstance(text, memoryview):
-        text = decode_body(bytes(text))
+        """End the page. What it breaks off is settled here: the standard parser would try each '<' in it anew."""
+        if self.cdata_elem:
+            self.handle_data(self.rawdata)
+            self.rawdata = ""
+        elif _UNFINISHED(self.rawdata):
+            self.rawdata = ""
+        super().close()
+        self._close_from(0)
+
+
+def scan_page(
+    body: bytes | str, top_box_id: str, splash_size: str, adopt_after_empty_font: bool = True
+) -> tuple[bool, list[dict] | None]:
+    """Return (has_top_box, anchors) for one page body; the anchors are None when the page cannot be read.
+
+    With ``adopt_after_empty_font`` an empty splash font stands for the headline linked right after it.
+    """
+    text = body if isinstance(body, str) else decode_body(bytes(body))
     scanner = PageScanner(top_box_id, splash_size)
     try:
         scanner.feed(text)
         scanner.close()
-    except Exception:
-        # One broken page must not fail a job over millions: keep the anchors
-        # found so far; the page-level rules then judge what is left.
-        scanner._close_from(0)
-    page_hit = scanner.page_font.hit
-    box_hit = scanner.box_font.hit
+    except (AssertionError, ValueError):  # how the standard parser gives up
+        return scanner.box_seen, None
+    page_hit = scanner.page_font.hit if adopt_after_empty_font else None
+    box_hit = scanner.box_font.hit if adopt_after_empty_font else None
     out = []
     for a in scanner.anchors:
         a.flush()

@@ -37,7 +37,7 @@ ANCHOR_TYPE = T.StructType(
 
 
 def scan_anchors(pages: DataFrame, profile: SiteProfile = DEFAULT_PROFILE, html_col: str = "html") -> DataFrame:
-    """Replace ``html_col`` by ``has_top_box`` and ``anchors`` (NULL where the body is NULL).
+    """Replace ``html_col`` by ``has_top_box`` and ``anchors`` (NULL where the body is NULL or cannot be read).
 
     Select only the columns needed before calling: nothing is pruned across
     the Python boundary.
@@ -53,7 +53,7 @@ def scan_anchors(pages: DataFrame, profile: SiteProfile = DEFAULT_PROFILE, html_
     arrow_schema = to_arrow_schema(out_schema)
     anchors_type = arrow_schema.field("anchors").type
     names = [f.name for f in keep]
-    top_box_id, splash_size = profile.top_box_id, profile.splash_font_size
+    site = profile.top_box_id, profile.splash_font_size, profile.adopt_after_empty_font
     scan = anchor_parser.scan_page
 
     def run(batches):
@@ -64,7 +64,7 @@ def scan_anchors(pages: DataFrame, profile: SiteProfile = DEFAULT_PROFILE, html_
                     boxes.append(None)
                     lists.append(None)
                 else:
-                    box, anchors = scan(body, top_box_id, splash_size)
+                    box, anchors = scan(body, *site)
                     boxes.append(box)
                     lists.append(anchors)
             arrays = [batch.column(n) for n in names]

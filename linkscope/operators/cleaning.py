@@ -98,10 +98,6 @@ def validation_reason(links: DataFrame) -> DataFrame:
     return links.withColumn("reason", reason)
 
 
-def quarantined_links(links: DataFrame) -> DataFrame:
-    return validation_reason(links).where(F.col("reason").isNotNull())
-
-
 def typed_links(valid: DataFrame) -> DataFrame:
     """Valid rows with parsed capture time and its day, for the typed link store."""
     page_dt = parse_page_dt(F.col("page_dt"))

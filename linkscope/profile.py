@@ -28,6 +28,8 @@ class SiteProfile:
     top_box_id: str = "topHeadlines"
     # size attribute of the <font> holding the splash headline.
     splash_font_size: str = "+7"
+    # Whether an empty splash font stands for the headline linked right after it.
+    adopt_after_empty_font: bool = True
     # Ad and archive hosts; an anchor on one of them ends the early top region.
     stop_domains: tuple[str, ...] = (
         "ads.adgarden.example",

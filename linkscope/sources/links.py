@@ -13,7 +13,6 @@ from linkscope.functions.ids import row_key
 from linkscope.functions.times import page_dt_text
 
 LINK_COLUMNS = ("page_dt", "url", "hed", "is_top", "is_splash", "half")
-STRAY_INDEX = "__index_level_0__"
 ROW_KEY = "_row_key"
 
 LINK_SCHEMA = T.StructType(

@@ -20,3 +20,43 @@ def test_badly_nested_page_is_quick():
     began = time.process_time()
     assert hrefs("<b>" * 8000 + "</i>" * 8000 + '<a href="1">one</a>') == ["1"]
     assert time.process_time() - began < 1
+
+
+@pytest.mark.parametrize("broken", ["<a ", '<a href="', "<!--<a href=9>", "</a", "<a href='9' ", "<textarea><a href=9>"])
+def test_page_that_breaks_off_is_quick_and_keeps_its_links(broken):
+    page = '<a href="1">one</a><a href="2">two</a>' + broken * (1_000_000 // len(broken))
+    began = time.process_time()
+    assert hrefs(page) == ["1", "2"]
+    assert time.process_time() - began < 1
+
+
+@pytest.mark.parametrize("tag", ["textarea", "title", "xmp", "script", "style", "iframe", "noembed", "noframes"])
+def test_links_inside_text_elements_are_text(tag):
+    page = f'<a href="1">one <{tag}>&amp;<a href="2">two</a></{tag}></a><{tag}/><a href="3"></{tag}><a href="4">'
+    anchors = scan_page(page, "top", "+7")[1]
+    assert [a["href"] for a in anchors] == ["1", "4"]
+    assert anchors[0]["hed"] == ("one &" if tag in ("textarea", "title") else "one &amp;") + '<a href="2">two</a>'
+
+
+@pytest.mark.parametrize(
+    "tag, href",
+    [
+        ("<a title='href=x' href=y>", "y"),
+        ("<a data-href=x HREF = 'y z'>", "y z"),
+        ("<a href=/a/b/>", "/a/b/"),
+        ("<a href=?a=1&copy=2&lt;&copy>", "?a=1&copy=2<©"),
+        ("<a href=?a&copyx;&#38b&#x26;c>", "?a&copyx;&b&c"),
+        ("<a href href=x>", ""),
+        ("<a name=x>", None),
+    ],
+)
+def test_href_is_read_as_browsers_do(tag, href):
+    assert hrefs(f"{tag}text</a>") == [href]
+
+
+def test_page_that_cannot_be_read_has_no_anchor_list(monkeypatch):
+    def gives_up(self, data):
+        raise AssertionError("made up for the test")
+
+    monkeypatch.setattr("linkscope.operators.anchor_parser.PageScanner.feed", gives_up)
+    assert scan_page("<a href=1>", "top", "+7") == (False, None)
