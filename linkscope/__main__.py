@@ -2,7 +2,7 @@
 
 ``DATA_DIR`` holds the tables as ``<name>.parquet``; the result is written to
 ``OUT``. ``python -m linkscope --list`` prints the jobs. ``--start``, ``--end``
-and ``--page-limit`` bound the archive job, ``--halves`` the classification jobs.
+and ``--page-limit`` bound the archive jobs, ``--sink`` names the format of ``archive_export``, ``--halves`` the classification jobs.
 """
 
 from __future__ import annotations
@@ -37,10 +37,11 @@ def main() -> None:
     parser.add_argument("data_dir", nargs="?")
     parser.add_argument("out", nargs="?")
     parser.add_argument("--format", default="parquet", choices=("parquet", "csv"))
-    options = ("start", "end", "page_limit", "halves")
+    options = ("start", "end", "page_limit", "sink", "halves")
     parser.add_argument("--start", type=dt.date.fromisoformat, help="first day, YYYY-MM-DD")
     parser.add_argument("--end", type=dt.date.fromisoformat, help="day after the last, YYYY-MM-DD")
     parser.add_argument("--page-limit", type=int, help="pages per day")
+    parser.add_argument("--sink", choices=("csv", "parquet"), help="format of the delivered archive files")
     parser.add_argument("--halves", nargs="+", help="half-year labels such as H1Y2010")
     parser.add_argument("--list", action="store_true")
     parser.add_argument("--ui", action="store_true", help="start the Spark web UI (off by default)")

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from linkscope.operators.cleaning import ENRICHED_LINKS_SQL as _E, page_dt_sql as _pdt
 from linkscope.operators.ordering import with_previous, with_running_sum
+from linkscope.session import stored
 
 LINK_KEY = ("url", "hed")
 #: Captures in which one task looks for the runs of a link.
@@ -98,6 +99,29 @@ def headline_edits(enriched: DataFrame) -> DataFrame:
     )
 
 
+def headline_edit_timing(enriched: DataFrame) -> DataFrame:
+    """Each new headline of a URL: minutes since the version before, and whether the story was and stayed on top.
+
+    The URL's latest earlier capture is looked up within a day, and beyond it in
+    a table with one row per URL and day, so that no task sorts all captures of a URL.
+    """
+    before = Window.partitionBy("url").orderBy("version_no")
+    old = F.lag(F.struct("hed", "first_seen")).over(before)
+    edits = stored(
+        headline_edits(enriched).withColumn("old", old).where("version_no > 1")
+        .select("url", "version_no", F.col("old.hed").alias("old_hed"), "hed", F.col("first_seen").alias("edited_at"),
+                (F.timestamp_diff("SECOND", F.col("old.first_seen"), F.col("first_seen")) / 60.0).alias("minutes")),
+        "headline-edits",
+    )
+    rows = _timed(enriched).where(F.col("hed") != "").join(edits.select("url"), "url", "left_semi")
+    shown = stored(rows.groupBy("url", "page_dt").agg(F.max("is_top").alias("top")), "headline-captures")
+    states = with_previous(shown, ["page_dt"], within=["url"]).select(
+        "url", F.col("page_dt").alias("edited_at"),
+        F.coalesce(F.col("top") & F.col("previous.top"), F.lit(False)).alias("on_top"),
+    )
+    return edits.join(states, ["url", "edited_at"]).select(*edits.columns, "on_top")
+
+
 def url_variants(enriched: DataFrame) -> DataFrame:
     """Headlines seen with more than one URL, one row per (hed, url).
 
@@ -219,6 +243,15 @@ v AS (SELECT url, hed, CAST(row_number() OVER (PARTITION BY url ORDER BY first_s
              first_seen, last_seen, CAST(count(*) OVER (PARTITION BY url) AS INTEGER) AS versions FROM pairs)
 SELECT * FROM v WHERE versions >= 2"""
 
+HEADLINE_EDIT_TIMING_SQL = f"""WITH v AS ({HEADLINE_EDITS_SQL}),
+o AS (SELECT *, lag(hed) OVER w AS old_hed, lag(first_seen) OVER w AS old_seen FROM v
+      WINDOW w AS (PARTITION BY url ORDER BY version_no)),
+s AS (SELECT url, page_dt, bool_or(is_top) AS top FROM ({_E}) WHERE page_dt IS NOT NULL AND hed <> '' GROUP BY url, page_dt),
+p AS (SELECT *, lag(top) OVER (PARTITION BY url ORDER BY page_dt) AS was_top FROM s)
+SELECT o.url, version_no, old_hed, hed, first_seen AS edited_at, date_diff('second', old_seen, first_seen) / 60.0 AS minutes,
+       coalesce(top AND was_top, false) AS on_top
+FROM o JOIN p ON p.url = o.url AND p.page_dt = o.first_seen WHERE version_no > 1"""
+
 URL_VARIANTS_SQL = f"""{_TIMED},
 pairs AS (SELECT hed, url, min(page_dt) AS first_seen, max(page_dt) AS last_seen FROM t WHERE hed <> '' GROUP BY hed, url),
 v AS (SELECT *, CAST(count(*) OVER (PARTITION BY hed) AS INTEGER) AS variants FROM pairs)

@@ -12,15 +12,21 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def with_previous(rows: DataFrame, order: list[str]) -> DataFrame:
-    """Add ``previous``, the row before as a struct; NULL for the first row."""
+def with_previous(rows: DataFrame, order: list[str], within: list[str] | None = None) -> DataFrame:
+    """Add ``previous``, the row before as a struct; NULL for the first row.
+
+    With ``within``, rows are ordered among those that share these columns,
+    which hold no NULL.
+    """
+    keys = within or []
     whole = F.struct(*order, *[c for c in rows.columns if c not in order])
     dated = rows.withColumns({"order_day": F.to_date(order[0]), "order_row": whole})
-    last = dated.groupBy("order_day").agg(F.max("order_row").alias("last"))
-    carried = last.select("order_day", F.lag("last").over(Window.orderBy("order_day")).alias("carried"))
-    within = F.lag("order_row").over(Window.partitionBy("order_day").orderBy("order_row"))
-    joined = dated.withColumn("within", within).join(carried, "order_day")
-    return joined.select(*rows.columns, F.coalesce("within", "carried").alias("previous"))
+    last = dated.groupBy(*keys, "order_day").agg(F.max("order_row").alias("last"))
+    days = Window.partitionBy(*keys).orderBy("order_day")
+    carried = last.select(*keys, "order_day", F.lag("last").over(days).alias("carried"))
+    before = F.lag("order_row").over(Window.partitionBy(*keys, "order_day").orderBy("order_row"))
+    joined = dated.withColumn("before", before).join(carried, [*keys, "order_day"])
+    return joined.select(*rows.columns, F.coalesce("before", "carried").alias("previous"))
 
 
 def with_running_sum(rows: DataFrame, order: list[str], amount: Column, name: str) -> DataFrame:

@@ -41,6 +41,27 @@ def top_hosts_by_half(enriched: DataFrame, top: int = 10) -> DataFrame:
     return ranked.where((F.col("rank") <= top) & ~F.col("unusable")).select("half", "rank", "host", "links", "rows")
 
 
+def top_story_sources_by_half(enriched: DataFrame) -> DataFrame:
+    """Hosts with a top story or a splash in a half, by appearances, against their share of all appearances.
+
+    An appearance is a link on a capture, however often it is repeated there. A
+    share is NULL where its half has no such appearance at all.
+    """
+    seen = enriched.where(F.col("page_dt").isNotNull()).groupBy("half", "page_dt", "hed", "url", "host").agg(
+        F.max("is_top").alias("top"), F.max("is_splash").alias("splash")
+    )
+    per_host = seen.groupBy("half", "host").agg(
+        F.count(F.lit(1)).alias("appearances"),
+        F.count_if("top").alias("top_appearances"),
+        F.count_if("splash").alias("splash_appearances"),
+    )
+    counts = per_host.columns[2:]
+    totals = per_host.groupBy("half").agg(*[F.sum(c).alias(f"all_{c}") for c in counts])
+    share = lambda c: F.try_divide(c, f"all_{c}").alias(c.replace("appearances", "share"))
+    listed = per_host.where("top_appearances > 0 OR splash_appearances > 0").join(totals, "half")
+    return listed.select("half", "host", *counts, *map(share, counts))
+
+
 def headline_case_by_half(enriched: DataFrame) -> DataFrame:
     links = enriched.where(F.col("hed") != "").select("half", "url", "hed").distinct()
     return (
@@ -131,6 +152,17 @@ r AS (SELECT half, CAST(row_number() OVER (PARTITION BY half ORDER BY links DESC
              host, links, rows FROM h)
 SELECT * FROM r WHERE rank <= 10"""
 
+TOP_STORY_SOURCES_BY_HALF_SQL = f"""
+WITH a AS (SELECT half, host, bool_or(is_top) AS top, bool_or(is_splash) AS splash FROM ({_E})
+           WHERE page_dt IS NOT NULL GROUP BY half, page_dt, hed, url, host),
+h AS (SELECT half, host, count(*) AS appearances, count(*) FILTER (WHERE top) AS top_appearances,
+             count(*) FILTER (WHERE splash) AS splash_appearances FROM a GROUP BY half, host),
+s AS (SELECT *, appearances / sum(appearances) OVER w AS share,
+             top_appearances / nullif(sum(top_appearances) OVER w, 0) AS top_share,
+             splash_appearances / nullif(sum(splash_appearances) OVER w, 0) AS splash_share
+      FROM h WINDOW w AS (PARTITION BY half))
+SELECT * FROM s WHERE top_appearances > 0 OR splash_appearances > 0"""
+
 HEADLINE_CASE_BY_HALF_SQL = f"""WITH e AS ({_E}),
 l AS (SELECT DISTINCT half, url, hed FROM e WHERE hed <> '')
 SELECT half, count(*) AS links, count(*) FILTER (WHERE hed = upper(hed)) AS upper_links,

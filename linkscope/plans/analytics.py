@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linkscope.functions.times import parse_page_dt
-from linkscope.operators import classify, history, shares, sketches
+from linkscope.operators import classify, history, keywords, shares, sketches, stories
 from linkscope.plans.inputs import cleaned, enriched, scanned
 
 
@@ -36,6 +36,21 @@ def headline_edits(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.headline_edits(enriched(spark, data_dir))
 
 
+def headline_edit_timing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Minutes between a URL's headline versions, and whether the edit happened while it was on top."""
+    return history.headline_edit_timing(enriched(spark, data_dir))
+
+
+def headline_keywords_by_half(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each word sets a half-year's headlines apart from all others."""
+    return keywords.headline_keywords_by_half(enriched(spark, data_dir))
+
+
+def story_threads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Links grouped into stories through shared URLs and headlines."""
+    return stories.story_threads(enriched(spark, data_dir))
+
+
 def url_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     """Headlines that appeared with more than one URL."""
     return history.url_variants(enriched(spark, data_dir))
@@ -86,6 +101,11 @@ def top_hosts_by_half(spark: SparkSession, data_dir: str) -> DataFrame:
     return shares.top_hosts_by_half(enriched(spark, data_dir))
 
 
+def top_story_sources_by_half(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hosts of the top stories and the splash in each half, against their share of all links."""
+    return shares.top_story_sources_by_half(enriched(spark, data_dir))
+
+
 def headline_case_by_half(spark: SparkSession, data_dir: str) -> DataFrame:
     """Share of distinct links with all-upper-case headlines per half."""
     return shares.headline_case_by_half(enriched(spark, data_dir))

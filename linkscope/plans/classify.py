@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from linkscope.functions.times import half_order
 from linkscope.functions.urls import url_host
-from linkscope.operators import classify, history, shares
+from linkscope.operators import classify, feature_sets, history, shares
 from linkscope.operators.cleaning import ENRICHED_COLUMNS, enrich_links
 from linkscope.operators.grouped_kmeans import fit_grouped, nearer_long
 from linkscope.plans.inputs import cleaned, enriched
@@ -36,6 +36,11 @@ def cluster_centres(spark: SparkSession, data_dir: str) -> DataFrame:
     return classify.cluster_centres(cleaned(spark, data_dir))
 
 
+def feature_set_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well each feature set separates permanent links from news, with its fitted centres."""
+    return feature_sets.feature_set_scores(cleaned(spark, data_dir))
+
+
 def corrected_links(spark: SparkSession, data_dir: str) -> DataFrame:
     """Long-term-cluster links with mixed-case headlines and the correction's outcome for each."""
     return classify.corrected_links(cleaned(spark, data_dir))

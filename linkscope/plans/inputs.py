@@ -26,5 +26,9 @@ def snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_snapshots(spark, table_path(data_dir, "snapshots"))
 
 
+def legacy_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_snapshots(spark, table_path(data_dir, "legacy_pages"))
+
+
 def index_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_index_pages(spark, table_path(data_dir, "index_pages"))

@@ -32,6 +32,17 @@ def work_dir(spark: SparkSession, job: str) -> str:
     return f"{root}/linkscope/{job}-{uuid.uuid4().hex[:12]}"
 
 
+def stored(df: DataFrame, job: str) -> DataFrame:
+    """Write ``df`` to the shared work folder and read it back.
+
+    Like ``cut_lineage``, but Spark forgets how the rows were partitioned, so a
+    join with the result shuffles both sides and can split a hot key.
+    """
+    path = work_dir(df.sparkSession, job)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialise ``df`` in the shared checkpoint folder.
 

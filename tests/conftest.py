@@ -57,7 +57,7 @@ def odd_dir() -> str:
 def duck(data_dir: str, sql: str) -> pd.DataFrame:
     con = duckdb.connect()
     con.execute("SET TimeZone='UTC'")
-    for name in ("links", "snapshots", "index_pages"):
+    for name in ("links", "snapshots", "index_pages", "legacy_pages"):
         path = os.path.join(data_dir, f"{name}.parquet")
         if os.path.exists(path):
             con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
