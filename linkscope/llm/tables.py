@@ -7,7 +7,9 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linkscope.session import table_path, work_dir
+from linkscope.session import stored, table_path
+
+__all__ = ["WORD_BREAK", "let", "read", "stored", "words"]
 
 #: Words are runs of characters other than space and the controls tab to carriage return.
 WORD_BREAK = r"[\x20\x09-\x0D]+"
@@ -17,17 +19,6 @@ def read(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
-def stored(df: DataFrame, job: str) -> DataFrame:
-    """Write ``df`` to the shared work folder and read it back.
-
-    The files outlive the executors that wrote them, and later readers do not
-    run the plan behind ``df`` again.
-    """
-    path = work_dir(df.sparkSession, job)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body(value)`` with ``value`` computed once per row, however often the body uses it."""
     return F.transform(F.array(value), body)[0]
