@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from linkscope.llm.encoding import encoder, tokenizer_path
-from linkscope.llm.tables import read, stored
+from linkscope.llm.tables import map_documents, read, stored
 
 CAPACITY = 2048
 END_ID = 0
@@ -110,14 +110,15 @@ def cut_documents(docs: DataFrame, tokenizer_file: str, capacity: int = CAPACITY
             yield pd.DataFrame(rows, columns=["doc_id", "piece", "start", "length", "ids_crc32", "part", "rank"])
 
     schema = "doc_id long, piece int, start long, length long, ids_crc32 long, part int, rank long"
-    return docs.select("doc_id", "text").mapInPandas(cut, schema)
+    return map_documents(docs.select("doc_id", "text"), cut, schema)
 
 
 def pack(docs: DataFrame, tokenizer_file: str, capacity: int = CAPACITY) -> DataFrame:
     """One row per piece with its sequence and its offset there.
 
     ``docs`` has ``doc_id, text``; other columns are ignored. A NULL or empty
-    text is one piece holding the end id; repeated rows are packed each.
+    text is one piece holding the end id; repeated rows and rows with a NULL id are
+    packed each.
     """
     pieces = stored(cut_documents(docs, tokenizer_file, capacity), "packing-pieces")
     held = pieces.groupBy("part", "length").agg(F.count(F.lit(1)).alias("held"))
@@ -140,7 +141,7 @@ def pack(docs: DataFrame, tokenizer_file: str, capacity: int = CAPACITY) -> Data
     earlier = Window.partitionBy("length").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     before = held.select("part", "length", F.coalesce(F.sum("held").over(earlier), F.lit(0)).alias("before"))
     schema = "doc_id long, piece int, start long, length long, ids_crc32 long, sequence_id long, offset long"
-    return pieces.join(before, ["part", "length"]).mapInPandas(place, schema)
+    return map_documents(pieces.join(before, ["part", "length"]), place, schema)
 
 
 def best_fit_packing(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from sentencepiece import SentencePieceProcessor
 
 from linkscope.llm.encoding import tokenizer_path
-from linkscope.llm.tables import read
+from linkscope.llm.tables import map_documents, read
 
 SPACE = "▁"
 #: No piece has a space after another character, so words are encoded on their own.
@@ -132,7 +132,7 @@ def lattice(path: str) -> PieceLattice:
 def encode_pieces(docs: DataFrame, model_file: str) -> DataFrame:
     """``doc_id, n_tokens, ids, restored`` per row; ``restored`` tells if decoding gives the text again.
 
-    NULL and empty texts have no ids. A text that holds U+2581 itself is read
+    NULL and empty texts have no ids; a NULL doc_id stays NULL. A text that holds U+2581 itself is read
     back with spaces there, as with the model's own decoder.
     """
 
@@ -145,7 +145,7 @@ def encode_pieces(docs: DataFrame, model_file: str) -> DataFrame:
                 same = [pieces.decode(i) == (text or "") for i, text in zip(ids, some["text"], strict=True)]
                 yield pd.DataFrame({"doc_id": some["doc_id"], "n_tokens": list(map(len, ids)), "ids": ids, "restored": same})
 
-    return docs.select("doc_id", "text").mapInPandas(encode, "doc_id long, n_tokens long, ids array<int>, restored boolean")
+    return map_documents(docs.select("doc_id", "text"), encode, "doc_id long, n_tokens long, ids array<int>, restored boolean")
 
 
 def sentencepiece_ids(spark: SparkSession, data_dir: str) -> DataFrame:

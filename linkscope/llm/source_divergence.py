@@ -27,7 +27,7 @@ SHOWN_TERMS = 50
 SCALE, EXTRA = 1_000_000_000, 5
 BLOCK_TERMS = 512
 #: Counted words held by a task before it passes their sums on.
-HELD_TERMS = 300_000
+HELD_TERMS = 1_000_000
 #: 64-bit words of bitsets compared at once.
 COMPARED_WORDS = 1 << 21
 
@@ -54,11 +54,11 @@ def _count_terms(rows: Iterator[tuple]) -> Iterator[tuple]:
 
     n_held = 0
     for lang, source, text in rows:
-        found, counts = Counter(terms(text)), uses[lang, source]
-        found[b""] = 1
+        found, counts = terms(text), uses[lang, source]
+        found.append(b"")
         n_held -= len(counts)
         counts.update(found)
-        documents[lang, source].update(found.keys())
+        documents[lang, source].update(set(found))
         n_held += len(counts)
         if n_held > HELD_TERMS:
             yield from held()
@@ -123,7 +123,7 @@ def divergence(docs: DataFrame) -> DataFrame:
     words in enough documents still has its pairs, with value 0.
     """
     text = [F.coalesce(c, F.lit("")).alias(c) for c in ("lang", "source", "text")]
-    counted = map_rows(docs.select(*text), _count_terms, "lang string, source string, term string, uses long, documents long")
+    counted = map_rows(docs.select(*text), _count_terms, "lang string, source string, term string, uses long, documents long", 10_000)
     uses = stored(counted.groupBy("lang", "source", "term").agg(F.sum("uses").alias("uses"), F.sum("documents").alias("documents")), "source-terms")
     real = uses.where("term != ''")
     in_lang = real.groupBy("lang", "term").agg(F.sum("uses").alias("lang_uses"), F.sum("documents").alias("n"))

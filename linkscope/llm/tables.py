@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from linkscope.session import stored, table_path
 
-__all__ = ["WORD_BREAK", "let", "read", "stored", "words"]
+__all__ = ["WORD_BREAK", "let", "map_documents", "read", "stored", "words"]
 
 #: Words are runs of characters other than space and the controls tab to carriage return.
 WORD_BREAK = r"[\x20\x09-\x0D]+"
@@ -19,6 +19,17 @@ def read(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
+def map_documents(docs: DataFrame, function: Callable, schema: str) -> DataFrame:
+    """``mapInPandas`` in which ``doc_id`` stays exact.
+
+    pandas reads whole numbers beside a NULL as floats, which changes large ids,
+    so the id travels as text.
+    """
+    sent = docs.withColumn("doc_id", F.col("doc_id").cast("string"))
+    found = sent.mapInPandas(function, schema.replace("doc_id long", "doc_id string"))
+    return found.withColumn("doc_id", F.col("doc_id").cast("long"))
+
+
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body(value)`` with ``value`` computed once per row, however often the body uses it."""
     return F.transform(F.array(value), body)[0]

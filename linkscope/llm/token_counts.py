@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linkscope.llm.encoding import encoder, tokenizer_path
-from linkscope.llm.tables import read
+from linkscope.llm.tables import map_documents, read
 
 CHUNK_CHARACTERS = 1 << 16
 MAX_TOKENS = 512
@@ -52,7 +52,8 @@ def closed_units(maps: list[dict]) -> Iterator[str]:
 def count_tokens(docs: DataFrame, tokenizer_file: str, max_tokens: int = MAX_TOKENS) -> DataFrame:
     """``doc_id, n_bytes, n_tokens, over_limit`` for every row of ``docs``.
 
-    A NULL text counts as empty and has no tokens; repeated rows are counted each.
+    A NULL text counts as empty and has no tokens; repeated rows and
+    rows with a NULL id are counted each.
     """
 
     def count(texts: list[str]) -> list[int]:
@@ -89,13 +90,13 @@ def count_tokens(docs: DataFrame, tokenizer_file: str, max_tokens: int = MAX_TOK
         .select("row", "doc_id", "at", "text", (F.col("at") == F.col("n") - 1).alias("last"))
         .withColumn("n_bytes", F.octet_length("text").cast("long"))
     )
-    mapped = chunks.mapInPandas(chunk_maps, f"row long, doc_id long, at int, n_bytes long, {CHUNK_MAP}")
+    mapped = map_documents(chunks, chunk_maps, f"row long, doc_id long, at int, n_bytes long, {CHUNK_MAP}")
     by_row = mapped.groupBy("row", "doc_id").agg(
         F.sum("n_bytes").alias("n_bytes"),
         F.sum("inner").alias("inner"),
         F.sort_array(F.collect_list(F.struct("at", "left", "right", "through"))).alias("maps"),
     )
-    counted = by_row.mapInPandas(totals, "doc_id long, n_bytes long, n_tokens long")
+    counted = map_documents(by_row, totals, "doc_id long, n_bytes long, n_tokens long")
     return counted.withColumn("over_limit", F.col("n_tokens") > max_tokens)
 
 

@@ -22,16 +22,18 @@ from typing import BinaryIO
 
 import numpy as np
 import pandas as pd
-from pyarrow.fs import FileSystem
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from linkscope.llm.encoding import encoder, tokenizer_path
-from linkscope.llm.tables import read, stored
+from linkscope.llm.files import open_store
+from linkscope.llm.tables import map_documents, read, stored
 from linkscope.session import work_dir
 
 END_ID = 2
+#: Stands for a NULL doc_id in a record.
+NO_ID = -(1 << 63)
 ID_TYPES = {2: "<u2", 4: "<u4"}
 INDEX_SCHEMA = "part int, file string, offset long, doc_id long, n_tokens long"
 
@@ -41,13 +43,17 @@ def masked_crc(data: bytes) -> int:
     return ((crc >> 15 | crc << 17) + 0xA282EAD8) & 0xFFFFFFFF
 
 
-def frame(doc_id: int, ids: np.ndarray, width: int) -> bytes:
+def frame(doc_id: int | None, ids: np.ndarray, width: int) -> bytes:
+    """One record; an id that needs more than ``width`` bytes raises ValueError."""
+    if len(ids) and int(ids.max()) >> 8 * width:
+        raise ValueError(f"token id {ids.max()} needs more than {width} bytes")
+    doc_id = NO_ID if doc_id is None else doc_id
     body = struct.pack("<q", doc_id) + ids.astype(ID_TYPES[width]).tobytes()
     size = struct.pack("<I", len(body))
     return b"".join((size, struct.pack("<I", masked_crc(size)), body, struct.pack("<I", masked_crc(body))))
 
 
-def read_record(source: BinaryIO, width: int) -> tuple[int, np.ndarray] | None:
+def read_record(source: BinaryIO, width: int) -> tuple[int | None, np.ndarray] | None:
     """The next ``(doc_id, ids)``, or None at the end of the file; damage raises ValueError."""
     head = source.read(8)
     if not head:
@@ -58,25 +64,22 @@ def read_record(source: BinaryIO, width: int) -> tuple[int, np.ndarray] | None:
     body, check = source.read(size), source.read(4)
     if len(body) < size or len(check) < 4 or masked_crc(body) != struct.unpack("<I", check)[0]:
         raise ValueError("damaged record body")
-    return struct.unpack("<q", body[:8])[0], np.frombuffer(body, ID_TYPES[width], offset=8)
-
-
-def _open(uri: str) -> tuple[FileSystem, str]:
-    return FileSystem.from_uri(uri if "://" in uri or uri.startswith("/") else uri.replace("file:", "file://", 1))
+    (doc_id,) = struct.unpack("<q", body[:8])
+    return None if doc_id == NO_ID else doc_id, np.frombuffer(body, ID_TYPES[width], offset=8)
 
 
 def write_records(docs: DataFrame, folder: str, tokenizer_file: str, width: int = 2) -> DataFrame:
     """Encode ``doc_id, text`` in ascending ``doc_id`` order into record files under ``folder``.
 
     Returns the index, stored as a table. A NULL text is empty and has only the
-    end id; repeated ids keep a record each. Every attempt of a task writes a
+    end id; repeated ids keep a record each, and NULL ids come first. Every attempt of a task writes a
     file with a name of its own, and the index names only files of attempts
     that finished, so a lost executor leaves at most an unused file.
     """
 
     def write(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         part = TaskContext.get().partitionId()
-        store, path = _open(f"{folder}/{part:06d}-{uuid.uuid4().hex}.records")
+        store, path = open_store(f"{folder}/{part:06d}-{uuid.uuid4().hex}.records")
         out, offset = None, 0
         for batch in batches:
             if out is None and len(batch):
@@ -84,7 +87,7 @@ def write_records(docs: DataFrame, folder: str, tokenizer_file: str, width: int
                 out = store.open_output_stream(path)
             rows = []
             for doc_id, ids in zip(batch["doc_id"], encoder(tokenizer_file).encode(batch["text"]), strict=True):
-                record = frame(doc_id, tokens := np.append(np.frombuffer(ids, "<u4"), END_ID), width)
+                record = frame(None if doc_id is None else int(doc_id), tokens := np.append(np.frombuffer(ids, "<u4"), END_ID), width)
                 out.write(record)
                 rows.append((part, f"{folder}/{path.rpartition('/')[2]}", offset, doc_id, len(tokens)))
                 offset += len(record)
@@ -93,7 +96,7 @@ def write_records(docs: DataFrame, folder: str, tokenizer_file: str, width: int
             out.close()
 
     ordered = docs.select("doc_id", "text").repartitionByRange("doc_id").sortWithinPartitions("doc_id")
-    return stored(ordered.mapInPandas(write, INDEX_SCHEMA), "token-index")
+    return stored(map_documents(ordered, write, INDEX_SCHEMA), "token-index")
 
 
 def read_files(files: DataFrame, width: int = 2) -> DataFrame:
@@ -105,22 +108,23 @@ def read_files(files: DataFrame, width: int = 2) -> DataFrame:
     def digest(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for uri, start in zip(batch["file"], batch["start"], strict=True):
-                store, path = _open(uri)
+                store, path = open_store(uri)
                 rows = []
                 with store.open_input_stream(path, buffer_size=1 << 20) as source:
                     while record := read_record(source, width):
                         doc_id, ids = record
-                        rows.append((doc_id, start, len(ids), zlib.crc32(ids.astype("<u4").tobytes())))
+                        rows.append((None if doc_id is None else str(doc_id), start, len(ids), zlib.crc32(ids.astype("<u4").tobytes())))
                         start += len(ids)
                 yield pd.DataFrame(rows, columns=["doc_id", "start", "n_tokens", "ids_crc32"])
 
-    return files.select("file", "start").mapInPandas(digest, "doc_id long, start long, n_tokens long, ids_crc32 long")
+    found = files.select("file", "start").mapInPandas(digest, "doc_id string, start long, n_tokens long, ids_crc32 long")
+    return found.withColumn("doc_id", F.col("doc_id").cast("long"))
 
 
 def read_at(places: Iterable[tuple[str, int]], width: int = 2) -> Iterator[tuple[int, np.ndarray]]:
     """Single records by the ``(file, offset)`` pairs of the index, in the order asked for."""
     for uri, offset in places:
-        store, path = _open(uri)
+        store, path = open_store(uri)
         with store.open_input_file(path) as source:
             source.seek(offset)
             yield read_record(source, width)

@@ -154,7 +154,7 @@ def test_quality_rules_and_classifier_reject_symbols(spark):
 
 def test_quality_fences_move_smoothly_as_a_source_grows(spark):
     def fence(n_clean):
-        n_symbols = F.when(F.col("id") < n_clean, 0).otherwise(F.col("id") % 50)
+        n_symbols = F.when(F.col("id") < n_clean, 0).otherwise(F.col("id") % 2 * 20)
         made = spark.range(n_clean + 1000).select(
             F.lit("en").alias("lang"), F.when(F.col("id") < n_clean, "clean").otherwise("hot").alias("source"),
             F.lit(100).alias("n_words"), F.lit(500).alias("word_chars"), n_symbols.alias("n_symbols"),
