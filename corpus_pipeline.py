@@ -16,7 +16,7 @@ from linkscope.llm.tables import read, stored
 
 def _only(docs: DataFrame, ids: DataFrame) -> DataFrame:
     """Rows of ``docs`` whose id is in ``ids``; rows that share an id stay together."""
-    return docs.join(ids.select(F.col("doc_id").alias("kept_id")), F.col("doc_id") == F.col("kept_id"), "left_semi")
+    return docs.join(ids.select("doc_id"), "doc_id", "left_semi")
 
 
 def _identified(docs: DataFrame) -> DataFrame:
