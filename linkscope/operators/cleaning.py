@@ -58,8 +58,13 @@ def _instance_id(links: DataFrame) -> DataFrame:
     )
 
 
-def enrich_links(cleaned: DataFrame, profile: SiteProfile = DEFAULT_PROFILE) -> DataFrame:
-    """Add host, self-link and bad-URL flags, the parsed capture time, link and row identities."""
+def enrich_links(
+    cleaned: DataFrame, profile: SiteProfile = DEFAULT_PROFILE, keep: tuple[str, ...] = ()
+) -> DataFrame:
+    """Add host, self-link and bad-URL flags, the parsed capture time, link and row identities.
+
+    ``keep`` names further columns to carry along.
+    """
     host = url_host(F.col("url"))
     out = cleaned.withColumn("host", host).withColumns(
         {
@@ -70,7 +75,7 @@ def enrich_links(cleaned: DataFrame, profile: SiteProfile = DEFAULT_PROFILE) ->
         }
     )
     out = _instance_id(out)
-    return out.select(*ENRICHED_COLUMNS)
+    return out.select(*ENRICHED_COLUMNS, *keep)
 
 
 def link_hosts(cleaned: DataFrame, profile: SiteProfile = DEFAULT_PROFILE) -> DataFrame:

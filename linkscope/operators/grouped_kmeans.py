@@ -2,8 +2,8 @@
 
 Types depend on the range loaded, so links are also classified within each
 half-year. Rather than one MLlib fit per group, every Lloyd round updates
-all groups in one pass: points join their group's two centres (a table of
-two rows per group, broadcast when the group count is small) and a grouped
+all groups in one pass: points join their group's two centres (one small row
+per group) and a grouped
 aggregate gives the new weighted means. Only the centres reach the Spark
 driver, to test convergence.
 """
@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 
 from linkscope.operators.classify import MAX_ITER, TOLERANCE
 
-BROADCAST_GROUP_LIMIT = 20_000
 _A = ("ax", "ay", "az")
 _B = ("bx", "by", "bz")
 
@@ -24,11 +23,6 @@ def _dist(cols: tuple[str, ...]) -> Column:
     return sum(((F.col(p) - F.col(c)) ** 2 for p, c in zip("xyz", cols)), F.lit(0.0))
 
 
-def _attach(points: DataFrame, centres: DataFrame, group: str, n_groups: int) -> DataFrame:
-    side = F.broadcast(centres) if n_groups <= BROADCAST_GROUP_LIMIT else centres
-    return points.join(side, group, "inner")
-
-
 def fit_grouped(points: DataFrame, group: str, weight: str = "link_count",
                 max_iter: int = MAX_ITER, tol: float = TOLERANCE) -> DataFrame:
     """Per ``group``: long-term centre (lx, ly, lz) and short-term centre (sx, sy, sz).
@@ -50,13 +44,12 @@ def fit_grouped(points: DataFrame, group: str, weight: str = "link_count",
     )
     rows = [tuple(r) for r in init.collect()]
     schema = init.schema
-    n_groups = len(rows)
-    if n_groups == 0:
+    if not rows:
         return spark.createDataFrame([], f"{group} string, lx double, ly double, lz double, sx double, sy double, sz double")
     w = F.col(weight).cast("double")
     for _ in range(max_iter):
         centres = spark.createDataFrame(rows, schema)
-        assigned = _attach(points, centres, group, n_groups).withColumn("near_a", _dist(_A) <= _dist(_B))
+        assigned = points.join(centres, group).withColumn("near_a", _dist(_A) <= _dist(_B))
         means = assigned.groupBy(group, "near_a").agg(
             *[(F.sum(w * F.col(c)) / F.sum(w)).alias(c) for c in "xyz"]
         )
@@ -88,8 +81,6 @@ def nearer_long(points: DataFrame, models: DataFrame, group: str) -> DataFrame:
     """Add ``is_long``: strictly nearer its group's long-term centre (ties and unfitted groups: False)."""
     d_long = _dist(("lx", "ly", "lz"))
     d_short = _dist(("sx", "sy", "sz"))
-    n_groups = models.count()
-    side = F.broadcast(models) if n_groups <= BROADCAST_GROUP_LIMIT else models
-    return points.join(side, group, "left").withColumn(
+    return points.join(models, group, "left").withColumn(
         "is_long", F.coalesce(d_long < d_short, F.lit(False))
     ).drop("lx", "ly", "lz", "sx", "sy", "sz")

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from linkscope.functions.times import half_label
 from linkscope.operators.cleaning import ENRICHED_LINKS_SQL as _E, page_dt_sql as _pdt
 from linkscope.operators.ordering import with_previous, with_running_sum
 from linkscope.session import stored
@@ -157,6 +158,60 @@ def snapshot_churn(enriched: DataFrame) -> DataFrame:
     return seq.join(prev, "seq").join(changes, "seq").select("page_dt", "prev_page_dt", "added", "removed", "kept")
 
 
+def front_page_changes(enriched: DataFrame) -> DataFrame:
+    """Every URL that appeared, left, or changed its headlines or top state at a capture.
+
+    As in ``snapshot_churn``, each capture's state is counted for itself and, as
+    'before', for the next one, so nothing is sorted per URL or per capture.
+    """
+    state = F.struct(F.sort_array(F.collect_set("hed")).alias("heds"), F.max("is_top").alias("top"))
+    states = stored(_timed(enriched).groupBy("page_dt", "url").agg(state.alias("state")), "page-states")
+    seq = stored(capture_sequence(states), "captures")
+    numbered = states.join(seq, "page_dt").select("url", "seq", "state")
+    nothing = F.lit(None).cast(states.schema["state"].dataType)
+    marks = numbered.select("url", "seq", F.col("state").alias("now"), nothing.alias("old")).union(
+        numbered.select("url", F.col("seq") + 1, nothing, "state")
+    )
+    both = marks.groupBy("url", "seq").agg(F.max("now").alias("now"), F.max("old").alias("old"))
+    change = (
+        F.when(F.col("old").isNull(), "added")
+        .when(F.col("now").isNull(), "removed")
+        .when(F.col("old.heds") != F.col("now.heds"), "edited")
+        .when(F.col("now.top") & ~F.col("old.top"), "raised")
+        .when(F.col("old.top") & ~F.col("now.top"), "lowered")
+    )
+    heds = lambda c: F.coalesce(f"{c}.heds", F.array().cast("array<string>")).alias(f"{c}_heds".replace("now", "new"))
+    top = lambda c, name: F.coalesce(f"{c}.top", F.lit(False)).alias(name)
+    return both.withColumn("change", change).where(F.col("change").isNotNull()).join(seq, "seq").select(
+        "page_dt", "url", "change", heds("old"), heds("now"), top("old", "was_top"), top("now", "now_top")
+    )
+
+
+def story_survival(enriched: DataFrame, gap_hours: int = 24) -> DataFrame:
+    """Share of links still on the page after each hour since they appeared, per half-year.
+
+    A link's first unbroken run is its stay. Stays whose start falls in a gap of
+    the captures are left out; those whose end does count until they were last seen.
+    """
+    runs = stored(link_presence_runs(enriched), "presence-runs")
+    first = runs.groupBy(*LINK_KEY).agg(F.min(F.struct("run_start", "run_end")).alias("stay")).select("stay.*")
+    captures = stored(with_previous(_timed(enriched).select("page_dt").distinct(), ["page_dt"]), "captures")
+    seconds = lambda a, b: F.timestamp_diff("SECOND", F.col(a), F.col(b))
+    order = captures.select(F.col("previous.page_dt").alias("earlier"), F.col("page_dt").alias("later"))
+    order = order.where(seconds("earlier", "later") <= gap_hours * 3600)
+    known = first.join(order.select(F.col("later").alias("run_start")), "run_start", "left_semi")
+    ends = known.join(order.withColumnRenamed("earlier", "run_end"), "run_end", "left").select(
+        half_label(F.col("run_start")).alias("half"),
+        F.col("later").isNotNull().alias("ended"),
+        F.coalesce(F.ceil(seconds("run_start", "later") / 3600), F.floor(seconds("run_start", "run_end") / 3600)).alias("hours"),
+    )
+    lengths = ends.groupBy("half", "hours").agg(F.count(F.lit(1)).alias("stays"), F.count_if("ended").alias("ended"))
+    by_half = Window.partitionBy("half")
+    at_risk = lengths.withColumn("at_risk", F.sum("stays").over(by_half.orderBy(F.desc("hours"))))
+    left = F.product(1 - F.col("ended") / F.col("at_risk")).over(by_half.orderBy("hours"))
+    return at_risk.where("ended > 0").select("half", "hours", "at_risk", "ended", left.alias("share_left"))
+
+
 def churn_by_hour(churn: DataFrame) -> DataFrame:
     return churn.groupBy(F.hour("page_dt").alias("hour")).agg(
         F.count(F.lit(1)).alias("transitions"),
@@ -269,6 +324,32 @@ FROM caps c JOIN sizes s ON s.page_dt = c.page_dt JOIN sizes sp ON sp.page_dt =
 LEFT JOIN both_ b ON b.page_dt = c.page_dt
 WHERE c.prev IS NOT NULL"""
 
+FRONT_PAGE_CHANGES_SQL = f"""{_TIMED},
+s AS (SELECT page_dt, url, list_sort(list_distinct(list(hed))) AS heds, bool_or(is_top) AS top FROM t GROUP BY page_dt, url),
+caps AS (SELECT page_dt, row_number() OVER (ORDER BY page_dt) AS seq FROM (SELECT DISTINCT page_dt FROM s)),
+n AS (SELECT s.*, seq FROM s JOIN caps USING (page_dt)),
+b AS (SELECT coalesce(n.seq, o.seq + 1) AS seq, coalesce(n.url, o.url) AS url, n.heds AS new_heds, o.heds AS old_heds, n.top AS nt, o.top AS ot
+      FROM n FULL JOIN n o ON o.url = n.url AND o.seq = n.seq - 1),
+c AS (SELECT *, CASE WHEN old_heds IS NULL THEN 'added' WHEN new_heds IS NULL THEN 'removed' WHEN old_heds <> new_heds THEN 'edited'
+                     WHEN nt AND NOT ot THEN 'raised' WHEN ot AND NOT nt THEN 'lowered' END AS change FROM b)
+SELECT page_dt, url, change, coalesce(old_heds, []) AS old_heds, coalesce(new_heds, []) AS new_heds,
+       coalesce(ot, false) AS was_top, coalesce(nt, false) AS now_top
+FROM c JOIN caps USING (seq) WHERE change IS NOT NULL"""
+
+STORY_SURVIVAL_SQL = f"""WITH r AS ({LINK_PRESENCE_RUNS_SQL}),
+f AS (SELECT min(run_start) AS a, min_by(run_end, run_start) AS z FROM r GROUP BY url, hed),
+c AS (SELECT page_dt, lag(page_dt) OVER w AS before, lead(page_dt) OVER w AS after
+      FROM (SELECT DISTINCT page_dt FROM ({_E}) WHERE page_dt IS NOT NULL) WINDOW w AS (ORDER BY page_dt)),
+s AS (SELECT a, z, e.after, date_diff('second', z, e.after) <= 86400 AS ended
+      FROM f JOIN c b ON b.page_dt = a AND date_diff('second', b.before, a) <= 86400 JOIN c e ON e.page_dt = z),
+h AS (SELECT 'H' || CASE WHEN month(a) <= 6 THEN 1 ELSE 2 END || 'Y' || year(a) AS half, coalesce(ended, false) AS ended,
+             CAST(CASE WHEN ended THEN ceil(date_diff('second', a, after) / 3600.0) ELSE floor(date_diff('second', a, z) / 3600.0) END AS BIGINT) AS hours
+      FROM s),
+g AS (SELECT half, hours, count(*) AS n, count(*) FILTER (WHERE ended) AS ended FROM h GROUP BY half, hours),
+k AS (SELECT half, hours, CAST(sum(n) OVER (PARTITION BY half ORDER BY hours DESC) AS BIGINT) AS at_risk, ended FROM g)
+SELECT half, hours, at_risk, ended, product(1 - ended / at_risk) OVER (PARTITION BY half ORDER BY hours) AS share_left
+FROM k WHERE ended > 0"""
+
 CHURN_BY_HOUR_SQL = f"""WITH churn AS ({SNAPSHOT_CHURN_SQL})
 SELECT CAST(hour(page_dt) AS INTEGER) AS hour, count(*) AS transitions, avg(added) AS avg_added,
        avg(removed) AS avg_removed, avg(date_diff('second', prev_page_dt, page_dt) / 60.0) AS avg_gap_minutes

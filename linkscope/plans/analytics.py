@@ -61,6 +61,16 @@ def snapshot_churn(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.snapshot_churn(enriched(spark, data_dir))
 
 
+def front_page_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every change of the front page from capture to capture, enough to rebuild it at any capture."""
+    return history.front_page_changes(enriched(spark, data_dir))
+
+
+def story_survival(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of links still on the page after each hour, per half-year of their first appearance."""
+    return history.story_survival(enriched(spark, data_dir))
+
+
 def churn_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     """Average churn and gap per capture transition, by hour of day."""
     return history.churn_by_hour(history.snapshot_churn(enriched(spark, data_dir)))

@@ -4,10 +4,15 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from linkscope.operators import fetches
+from linkscope.operators import captures, fetches
 from linkscope.plans.inputs import index_pages, snapshots
 
 
+def refetch_list(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Day indexes and listed captures that still lack a usable body, with the attempts made so far."""
+    return captures.refetch_list(index_pages(spark, data_dir), snapshots(spark, data_dir))
+
+
 def snapshot_times(spark: SparkSession, data_dir: str) -> DataFrame:
     """Capture time and layout of every stored snapshot URL."""
     return fetches.snapshot_times(snapshots(spark, data_dir))

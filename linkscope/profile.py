@@ -20,6 +20,8 @@ class SiteProfile:
     snapshot_url_prefix: str = "http://www.frontpagearchives.example/data/"
     # First day the archive holds.
     first_day: _dt.date = _dt.date(2001, 11, 18)
+    # Last day the archive holds.
+    last_day: _dt.date = _dt.date(2018, 12, 31)
     # Logo image whose presence marks a page with content and bounds the early top region.
     logo_file: str = "logo9.gif"
     # From this capture time on, the top stories sit in the top box.
