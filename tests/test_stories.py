@@ -7,7 +7,7 @@ import random
 import pytest
 
 from linkscope.operators.feature_sets import points_of, silhouette, two_centres
-from linkscope.operators.history import headline_edit_timing
+from linkscope.operators.history import front_page_changes, headline_edit_timing, story_survival
 from linkscope.operators.keywords import headline_keywords_by_half
 from linkscope.operators.stories import story_threads
 
@@ -91,3 +91,27 @@ def test_silhouette_equals_comparing_all_pairs(spark):
     n, mean = silhouette(points, long, short)
     assert n == 65 and mean == pytest.approx(sum(scores) / 65, abs=1e-9)
     assert two_centres(points.limit(1)) is None and two_centres(points.limit(0)) is None
+
+
+def test_survival_leaves_out_unknown_starts_and_counts_unknown_ends(spark):
+    hours = [0, 1, 3, 5, 40, 41, 42, 43]  # a gap of more than a day after the fourth capture
+    seen = {"always": hours, "new": [1, 3], "late": [3, 5], "short": [1], "after gap": [40], "back": [41, 43], "last": [42, 43]}
+    rows = [(60 * h - 1320, url, "h") for url, at_hours in seen.items() for h in at_hours]  # from 00:00 on 30 June
+    found = {(r.half, r.hours): (r.at_risk, r.ended, pytest.approx(r.share_left)) for r in story_survival(links(spark, rows)).collect()}
+    # Stays that count: short 2 h, new 4 h, back 1 h; late (2 h) and last (1 h) end unseen.
+    assert found == {("H1Y2012", 2): (3, 1, 2 / 3), ("H1Y2012", 4): (1, 1, 0.0), ("H2Y2012", 1): (2, 1, 0.5)}
+
+
+def test_changes_rebuild_the_page(spark):
+    rng = random.Random(12)
+    rows = [(30 * i, f"u{rng.randrange(5)}", rng.choice(["", "a", "b"]), rng.random() < 0.5) for i in range(12) for _ in range(rng.randrange(7) + 1)]
+    changes = sorted(front_page_changes(links(spark, rows)).collect(), key=lambda r: r.page_dt)
+    state = {}
+    for minute in sorted({r[0] for r in rows}):
+        for c in changes:
+            if c.page_dt == at(minute):
+                assert state.get(c.url, ([], False)) == (c.old_heds, c.was_top)
+                state[c.url] = (c.new_heds, c.now_top)
+        now = {url: (sorted({h for m, u, h, _ in rows if (m, u) == (minute, url)}), any(t for m, u, _, t in rows if (m, u) == (minute, url)))
+               for m, url, *_ in rows if m == minute}
+        assert {u: s for u, s in state.items() if s[0]} == now
