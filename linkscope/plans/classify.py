@@ -61,12 +61,12 @@ def classified_links(spark: SparkSession, data_dir: str, halves: list[str] | Non
 
 
 def classified_preview(spark: SparkSession, data_dir: str, n: int = 5) -> DataFrame:
-    """The first ``n`` classified rows by capture time (NULL first), url, hed and flags.
+    """The first ``n`` classified rows by capture time (NULL first), url, hed, flags and half.
 
     The top rows are picked before typing (a top-k, not a sort), so only
     those ``n`` rows are joined with the fitted types.
     """
-    order = [F.col("page_dt").asc_nulls_first(), "url", "hed", "is_top", "is_splash"]
+    order = [F.col("page_dt").asc_nulls_first(), "url", "hed", "is_top", "is_splash", "half"]
     top = enriched(spark, data_dir).orderBy(*order).limit(n)
     types = classify.link_types(cleaned(spark, data_dir)).select("url", "hed", "link_type")
     return (
