@@ -63,7 +63,7 @@ class UnitEncoder:
         """Parts of ``text`` that can be encoded on their own; their ids joined are the text's."""
         return [text] if _MIXED_SPACE(text) else _UNITS(text)
 
-    def _pieces(self, unit: str) -> tuple[str, ...] | None:
+    def pieces(self, unit: str) -> tuple[str, ...] | None:
         """What the library merges for a plain word with closing punctuation; None for other units.
 
         Splitting is most of the library's cost for a new word, and such units
@@ -83,7 +83,7 @@ class UnitEncoder:
     def _learn(self, units: list[str]) -> None:
         others = []
         for unit in units:
-            if pieces := self._pieces(unit):
+            if pieces := self.pieces(unit):
                 self.known[unit] = array("I", [t.id for p in pieces if p for t in self.merge(p)]).tobytes()
             else:
                 others.append(unit)

@@ -1,10 +1,9 @@
 """Token counts from a transducer whose chunk results compose.
 
-The tokenizer is compiled, as texts are read, into a transducer: its edges are
-units (white space and the word after it), each marked with the number of
-tokens it emits, and every edge leads back to the start. A chunk of a text then
-acts on any state it may be entered in as one small map: the open unit on its
-left, the tokens in between and the open unit on its right. Such maps compose
+The tokenizer is compiled to a deterministic transducer that starts anew with
+every unit (white space and the word after it). A chunk of a text acts on any
+state it may be entered in as one small map: the open unit on its left, the
+tokens in between and the open unit on its right. Such maps compose
 associatively, so chunks are counted in parallel, however long the text is, and
 a scan over each document's maps closes the units that chunks had cut.
 """
@@ -19,6 +18,7 @@ from pyspark.sql import functions as F
 
 from linkscope.llm.encoding import encoder, tokenizer_path
 from linkscope.llm.tables import map_documents, read
+from linkscope.llm.transducer import counter
 
 CHUNK_CHARACTERS = 1 << 16
 MAX_TOKENS = 512
@@ -57,7 +57,7 @@ def count_tokens(docs: DataFrame, tokenizer_file: str, max_tokens: int = MAX_TOK
     """
 
     def count(texts: list[str]) -> list[int]:
-        return [len(ids) // 4 for ids in encoder(tokenizer_file).encode(texts)]
+        return list(counter(tokenizer_file).count(texts))
 
     def chunk_maps(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         units = encoder(tokenizer_file).units
