@@ -16,18 +16,23 @@ def _dirs(spark: SparkSession, name: str) -> tuple[str, str]:
     return f"{base}/out", f"{base}/checkpoint"
 
 
+def _kept_current(agg: DataFrame, name: str, keys: list[str]) -> DataFrame:
+    """The aggregate's rows after the whole stream has arrived."""
+    out, ckpt = _dirs(agg.sparkSession, name)
+    jobs.run_update(agg, keys, out, ckpt)
+    return jobs.latest_rows(agg.sparkSession, out, keys, agg.columns)
+
+
 def streaming_link_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running per-link row counts over the streamed link rows."""
-    out, ckpt = _dirs(spark, "stream-link-counts")
-    jobs.run_update(jobs.link_counts_stream(jobs.link_stream(spark, table_path(data_dir, "links"))), out, ckpt, None)
-    return jobs.latest_rows(spark, out, ["url", "hed"], ["url", "hed", "link_count"])
+    counts = jobs.link_counts_stream(jobs.link_stream(spark, table_path(data_dir, "links")))
+    return _kept_current(counts, "stream-link-counts", ["url", "hed"])
 
 
 def streaming_first_seen(spark: SparkSession, data_dir: str) -> DataFrame:
     """First and latest appearance of every link as capture rows stream in, late rows included."""
-    out, ckpt = _dirs(spark, "stream-first-seen")
-    jobs.run_update(jobs.first_seen_stream(jobs.link_stream(spark, table_path(data_dir, "links"))), out, ckpt, None)
-    return jobs.latest_rows(spark, out, ["url", "hed"], ["url", "hed", "first_seen", "last_seen"])
+    seen = jobs.first_seen_stream(jobs.link_stream(spark, table_path(data_dir, "links")))
+    return _kept_current(seen, "stream-first-seen", ["url", "hed"])
 
 
 def streaming_half_year_sink(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,17 +44,15 @@ def streaming_half_year_sink(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def streaming_fetch_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """One usable body per snapshot URL and its fetch counts, kept current as fetches stream in."""
-    out, ckpt = _dirs(spark, "stream-fetch-dedup")
-    jobs.run_update(jobs.fetch_dedup_stream(jobs.snapshot_stream(spark, table_path(data_dir, "snapshots"))), out, ckpt, None)
+    chosen = jobs.fetch_dedup_stream(jobs.snapshot_stream(spark, table_path(data_dir, "snapshots")))
     cols = ["snapshot_url", "fetches", "ok_fetches", "distinct_ok_bodies", "status", "chosen_fetch_id"]
-    return jobs.latest_rows(spark, out, ["snapshot_url"], cols)
+    return _kept_current(chosen, "stream-fetch-dedup", ["snapshot_url"]).select(*cols)
 
 
 def streaming_content_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per capture day, streamed fetches and those passing the logo content gate."""
-    out, ckpt = _dirs(spark, "stream-content-gate")
-    jobs.run_update(jobs.content_gate_stream(jobs.snapshot_stream(spark, table_path(data_dir, "snapshots"))), out, ckpt, None)
-    return jobs.latest_rows(spark, out, ["day"], ["day", "fetches", "with_content"])
+    passed = jobs.content_gate_stream(jobs.snapshot_stream(spark, table_path(data_dir, "snapshots")))
+    return _kept_current(passed, "stream-content-gate", ["day"])
 
 
 def streaming_snapshot_ingest(spark: SparkSession, data_dir: str) -> DataFrame:

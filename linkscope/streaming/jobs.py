@@ -90,8 +90,9 @@ def snapshot_links_stream(snaps: DataFrame, profile: SiteProfile = DEFAULT_PROFI
     )
 
 
-def run_update(agg: DataFrame, out_path: str, checkpoint: str, name: str | None = None) -> None:
-    query = start_update_stream(agg, out_path, checkpoint, name)
+def run_update(agg: DataFrame, keys: list[str], out_path: str, checkpoint: str, name: str | None = None) -> None:
+    """Keep the aggregate, one row per ``keys``, current in the log at ``out_path``."""
+    query = start_update_stream(agg, keys, out_path, checkpoint, name)
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()

@@ -10,7 +10,7 @@ from linkscope.operators.fetches import FETCH_DEDUP_SQL
 from linkscope.plans import streams
 from linkscope.sources import store
 from linkscope.sources.links import LINK_ROWS_SQL, LINK_SCHEMA
-from linkscope.streaming import jobs
+from linkscope.streaming import jobs, sinks
 
 CASES = [
     (streams.streaming_link_counts, LINK_COUNTS_SQL),
@@ -50,7 +50,7 @@ def test_counts_survive_restart(spark, sf_small):
 
     def run():
         stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(live)
-        jobs.run_update(jobs.link_counts_stream(stream.select(*LINK_SCHEMA.fieldNames())), out, ckpt)
+        jobs.run_update(jobs.link_counts_stream(stream.select(*LINK_SCHEMA.fieldNames())), ["url", "hed"], out, ckpt)
 
     for f in files[:2]:
         os.link(f, os.path.join(live, os.path.basename(f)))
@@ -62,6 +62,24 @@ def test_counts_survive_restart(spark, sf_small):
     assert_same_rows(got, duck(sf_small, LINK_COUNTS_SQL))
 
 
+def test_readers_need_few_folders_of_a_long_log():
+    assert sinks.covering_batches(0, 9) == [8, 7]
+    assert sinks.covering_batches(56, 63) == [62, 61, 60, 59, 58, 57, 56]
+    assert sinks.covering_batches(0, 64) == [63]
+    assert max(len(sinks.covering_batches(0, n)) for n in range(8**4)) == 28
+
+
+def test_log_keeps_the_latest_row_of_every_key(spark, tmp_path):
+    """Batches past two merges, one of them replayed; keys may be NULL and skip batches."""
+    write, expected = sinks.changelog_writer(str(tmp_path / "log"), ["key"]), {}
+    for batch_id in [*range(8), 7, *range(8, 17)]:
+        rows = {None if k == 2 else k: batch_id for k in range(20) if (k + batch_id) % 5 == 0 or k == 3 + batch_id}
+        write(spark.createDataFrame(list(rows.items()), "key int, value int").coalesce(1), batch_id)
+        expected |= rows
+    found = sinks.latest_rows(spark, str(tmp_path / "log"), ["key"], ["key", "value"]).collect()
+    assert sorted(map(str, found)) == sorted(f"Row(key={k}, value={v})" for k, v in expected.items())
+
+
 def test_file_sink_exactly_once_across_restart(spark, sf_small):
     src = os.path.join(sf_small, "links.parquet")
     _, files = _split(src, 3)
