@@ -56,8 +56,8 @@ def streaming_content_gate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def streaming_snapshot_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Link rows extracted from snapshot bodies as they arrive, appended to the half-year store."""
+    """Link rows extracted from snapshot bodies as they arrive, read back for one fetch of each snapshot."""
     out, ckpt = _dirs(spark, "stream-snapshot-ingest")
     rows = jobs.snapshot_links_stream(jobs.snapshot_stream(spark, table_path(data_dir, "snapshots")))
     jobs.run_file_sink(rows, out, ckpt, None)
-    return store.read_parquet(spark, out, TYPED_SCHEMA)
+    return jobs.chosen_links(store.read_parquet(spark, out, rows.schema)).select(*TYPED_SCHEMA.fieldNames())

@@ -76,18 +76,25 @@ def content_gate_stream(snaps: DataFrame, profile: SiteProfile = DEFAULT_PROFILE
 
 
 def snapshot_links_stream(snaps: DataFrame, profile: SiteProfile = DEFAULT_PROFILE) -> DataFrame:
-    """Link rows of each snapshot's first usable fetch to arrive; later retries are dropped."""
+    """Link rows of every usable fetch, with its key; a page without links has one row without a URL.
+
+    Rows can't be taken back from an append-only store when a retry with a
+    smaller id arrives, so the choice between fetches is left to ``chosen_links``.
+    """
     ts = snapshot_page_dt(F.col("snapshot_url"))
-    first = snaps.where(usable_fetch()).dropDuplicates(["snapshot_url"])
-    pages = first.select(
+    pages = snaps.where(usable_fetch()).dropDuplicates(["snapshot_url", "fetch_id"]).select(
         F.to_date(ts).alias("day"), "snapshot_url", ts.alias("page_dt"), "fetch_id", "html",
         F.lit(True).alias("has_body"),
     ).where(F.col("page_dt").isNotNull())
     found = regions.with_regions(discovery.parse_pages(pages, profile), profile)
-    rows = regions.link_rows(found, ["day", "page_dt"])
-    return rows.withColumn("half", half_label(F.col("day"))).select(
-        "page_dt", "day", "url", "hed", "is_top", "is_splash", "half"
-    )
+    rows = found.select("snapshot_url", "fetch_id", "page_dt", "day", F.inline_outer(regions.page_links()))
+    return rows.withColumn("half", half_label(F.col("day")))
+
+
+def chosen_links(rows: DataFrame) -> DataFrame:
+    """The links of each snapshot's smallest usable fetch id, as the batch jobs choose it, whatever arrived first."""
+    chosen = rows.groupBy("snapshot_url").agg(F.min("fetch_id").alias("fetch_id"))
+    return rows.where(F.col("url").isNotNull()).join(chosen, ["snapshot_url", "fetch_id"], "left_semi")
 
 
 def run_update(agg: DataFrame, keys: list[str], out_path: str, checkpoint: str, name: str | None = None) -> None:
@@ -121,6 +128,7 @@ def run_file_sink(rows: DataFrame, out_path: str, checkpoint: str, name: str | N
 
 __all__ = [
     "LINK_SCHEMA",
+    "chosen_links",
     "content_gate_stream",
     "fetch_dedup_stream",
     "first_seen_stream",

@@ -7,7 +7,7 @@ import pytest
 from conftest import assert_same_rows, duck
 from linkscope.operators.classify import LINK_COUNTS_SQL
 from linkscope.operators.fetches import FETCH_DEDUP_SQL
-from linkscope.plans import streams
+from linkscope.plans import pages, streams
 from linkscope.sources import store
 from linkscope.sources.links import LINK_ROWS_SQL, LINK_SCHEMA
 from linkscope.streaming import jobs, sinks
@@ -101,18 +101,15 @@ def test_file_sink_exactly_once_across_restart(spark, sf_small):
 
 
 def test_snapshot_ingest_matches_batch_extraction(spark, sf_mid):
-    from pyspark.sql import functions as F
-
-    from linkscope.operators.fetches import usable_fetch
-    from linkscope.plans import pages
-
-    snaps = spark.read.parquet(os.path.join(sf_mid, "snapshots.parquet"))
-    single = snaps.where(usable_fetch()).groupBy("snapshot_url").count().where("count = 1").select("snapshot_url")
-    from linkscope.functions.times import snapshot_page_dt
-
-    keep = single.select(snapshot_page_dt(F.col("snapshot_url")).alias("page_dt"))
     cols = ["page_dt", "url", "hed", "is_top", "is_splash", "half"]
-    streamed = streams.streaming_snapshot_ingest(spark, sf_mid).join(keep, "page_dt", "left_semi").select(*cols)
-    batch = pages.page_links(spark, sf_mid).join(keep, "page_dt", "left_semi").select(*cols)
+    streamed = streams.streaming_snapshot_ingest(spark, sf_mid).select(*cols)
+    batch = pages.page_links(spark, sf_mid).select(*cols)
     assert batch.count() > 0
     assert streamed.exceptAll(batch).count() == 0 and batch.exceptAll(streamed).count() == 0
+
+
+def test_a_retry_with_a_smaller_id_replaces_the_links_of_the_first_to_arrive(spark):
+    """Stored rows made up for the test: page a was fetched again, page b again without links."""
+    stored = [("a", 7, "late"), ("a", 3, "early"), ("a", 3, "early"), ("b", 9, "dropped"), ("b", 2, None), ("c", 5, "only")]
+    rows = spark.createDataFrame(stored, "snapshot_url string, fetch_id long, url string")
+    assert sorted(r.url for r in jobs.chosen_links(rows).collect()) == ["early", "early", "only"]
