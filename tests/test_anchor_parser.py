@@ -60,3 +60,22 @@ def test_page_that_cannot_be_read_has_no_anchor_list(monkeypatch):
 
     monkeypatch.setattr("linkscope.operators.anchor_parser.PageScanner.feed", gives_up)
     assert scan_page("<a href=1>", "top", "+7") == (False, None)
+
+
+PLAIN = '<TABLE width="100%"><tr><td valign=top><a name=top></a><A HREF="?a=1&amp;b">one &lt;</A><br><font size="+7"><a href=\'2\'><img src="x.gif" border=0></a></font>'
+
+
+def test_plain_markup_is_read_in_one_go(monkeypatch):
+    def not_needed(self, start):
+        raise AssertionError("made up for the test")
+
+    monkeypatch.setattr("html.parser.HTMLParser.parse_starttag", not_needed)
+    assert hrefs(PLAIN * 2) == [None, "?a=1&b", "2"] * 2
+
+
+@pytest.mark.parametrize("odd", ["", "<p/>", "<a href = 3>", "<a\xa0href=4>", "<title>&amp;<a href=5></title>", "</a >", "<a href=6", "<!-- <b> -->", "<a href==7>", "<p a='1'b=2>"])
+def test_reading_in_one_go_changes_nothing(monkeypatch, odd):
+    page = PLAIN + odd + PLAIN
+    found = scan_page(page, "top", "+7")
+    monkeypatch.setattr("linkscope.operators.anchor_parser.PageScanner._read_plain", lambda self, start: None)
+    assert scan_page(page, "top", "+7") == found
