@@ -4,7 +4,7 @@ import time
 
 import pytest
 
-from linkscope.operators.anchor_parser import scan_page
+from linkscope.operators.anchor_parser import PageScanner, scan_page
 
 
 def hrefs(page: str) -> list[str]:
@@ -79,3 +79,16 @@ def test_reading_in_one_go_changes_nothing(monkeypatch, odd):
     found = scan_page(page, "top", "+7")
     monkeypatch.setattr("linkscope.operators.anchor_parser.PageScanner._read_plain", lambda self, start: None)
     assert scan_page(page, "top", "+7") == found
+
+
+def test_plain_links_are_read_in_one_step_each_and_as_any_other(monkeypatch):
+    links = """<a href="1?a&amp;b&copy=2">x &lt; y</a> or<br><A HREF='"2"' ></A><BR>\n<a href="3">a < b</a><a href="4">\x00</a>"""
+    page = f'{links}<font size="+7">{links}</font>{links}<div id="top">{links}</div><a href="5"><b>{links}<hr>{links}'
+    opened, each = [], PageScanner._open
+    monkeypatch.setattr(PageScanner, "_open", lambda self, tag, *rest: (opened.append(tag), each(self, tag, *rest)))
+    assert hrefs('<a href="1">one</a> | <a href="2">two</a><br>' * 50) == ["1", "2"] * 50
+    assert opened == []
+    found = scan_page(page, "top", "+7")
+    monkeypatch.setattr(PageScanner, "_read_links", lambda self, at: at)
+    assert found == scan_page(page, "top", "+7")
+    assert len(found[1]) == 25
