@@ -229,10 +229,11 @@ def classify_rows(cleaned_rows: DataFrame, cleaned: DataFrame | None = None,
     """Attach each row's link type, from one fit over ``cleaned`` (default: the rows themselves).
 
     The per-link types are joined back on (url, hed), never on the hashed
-    id, so two links can never share a type by collision.
+    id, so two links can never share a type by collision. They are looked up in
+    a hash table, one row per link, so that the rows need no sort.
     """
     types = link_types(cleaned if cleaned is not None else cleaned_rows, profile).select("url", "hed", "link_type")
-    return cleaned_rows.join(types, list(LINK_KEY), "left").withColumn(
+    return cleaned_rows.join(types.hint("shuffle_hash"), list(LINK_KEY), "left").withColumn(
         "link_type", F.coalesce(F.col("link_type"), F.lit("s"))
     )
 

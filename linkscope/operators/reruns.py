@@ -21,15 +21,15 @@ def times_written(links: DataFrame) -> DataFrame:
     """``half, page_dt, writes`` per capture: all rows with one half and one time text that parses.
 
     A tie goes to the smaller number. Within a capture, rows are told apart by a
-    64-bit hash, so texts are not shuffled.
+    64-bit hash, so texts are not shuffled. Times are parsed once per capture.
     """
     fields = [c for c in LINK_COLUMNS if c not in CAPTURE]
     content = F.xxhash64(*fields, *[F.isnull(c) for c in fields])
-    timed = links.where(parse_page_dt(F.col("page_dt")).isNotNull()).select(*CAPTURE, content.alias("content"))
-    copies = timed.groupBy(*CAPTURE, "content").agg(F.count(F.lit(1)).alias("copies"))
+    copies = links.select(*CAPTURE, content.alias("content")).groupBy(*CAPTURE, "content").agg(F.count(F.lit(1)).alias("copies"))
     found = copies.groupBy(*CAPTURE, "copies").agg(F.count(F.lit(1)).alias("rows"))
     usual = F.max(F.struct("rows", (-F.col("copies")).alias("fewer")))
-    return found.groupBy(*CAPTURE).agg((-usual["fewer"]).alias("writes"))
+    writes = found.groupBy(*CAPTURE).agg((-usual["fewer"]).alias("writes"))
+    return writes.where(parse_page_dt(F.col("page_dt")).isNotNull())
 
 
 def without_rerun_copies(links: DataFrame, rewritten: DataFrame) -> DataFrame:

@@ -4,7 +4,7 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
-from linkscope.operators import captures, dictionary
+from linkscope.operators import captures, classify, dictionary
 from linkscope.plans import archive, store
 from linkscope.profile import SiteProfile
 from linkscope.sources.links import LINK_SCHEMA
@@ -64,3 +64,19 @@ def test_full_archive_takes_each_capture_from_one_side(spark, tmp_path):
     assert {(str(r.page_dt), r.half) for r in fresh} == {("2005-01-01 00:00:00", "H1Y2005"), ("2005-01-02 00:00:00", "H1Y2005")}
     assert len(fresh) == 34 and sum(r.is_top for r in fresh) == 2
     assert {r.link_no for r in store.link_dictionary(spark, folder).collect()} == set(range(1, 6))
+
+
+def test_only_links_of_a_listed_page_go_on(spark):
+    day, at = dt.date(2005, 1, 1), dt.datetime(2005, 1, 1)
+    listed = spark.createDataFrame([(day, at), (day, at.replace(hour=1))], "day date, page_dt timestamp_ntz")
+    pages = captures.listed_links(listed, fetches(spark, [("20050101_000000", 200, page(STORY, LOGO))]))
+    assert pages.columns == ["day", "page_dt", "half", "status", "links"]
+    found = {r.status: r.links for r in pages.collect()}
+    assert found.keys() == {"ok", "missing"} and found["missing"] is None and len(found["ok"]) == 17
+
+
+def test_typed_rows_are_not_sorted(spark, capsys):
+    rows = spark.createDataFrame([("u", "h")] * 3 + [("v", "h")], "url string, hed string")
+    typed = classify.classify_rows(rows)
+    typed.explain()
+    assert "SortMergeJoin" not in capsys.readouterr().out and typed.count() == 4
