@@ -29,9 +29,13 @@ def numbered(rows: DataFrame, order: list[str], name: str, start: int = 1) -> Da
 
 
 def link_entries(rows: DataFrame) -> DataFrame:
-    """``url, hed, first_half, rows`` of every link; halves are compared by year, then H1 before H2."""
+    """``url, hed, first_half, rows`` of every link; halves are compared by year, then H1 before H2.
+
+    Rows are counted per half first, by hashing; only these counts are sorted to find the first half.
+    """
     first = F.min(F.struct(half_order(F.col("half")), "half"))["half"]
-    return rows.groupBy(*LINK_KEY).agg(first.alias("first_half"), F.count(F.lit(1)).alias("rows"))
+    per_half = rows.groupBy(*LINK_KEY, "half").agg(F.count(F.lit(1)).alias("rows"))
+    return per_half.groupBy(*LINK_KEY).agg(first.alias("first_half"), F.sum("rows").alias("rows"))
 
 
 def extended(dictionary: DataFrame | None, rows: DataFrame) -> DataFrame:

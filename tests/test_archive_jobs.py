@@ -80,3 +80,12 @@ def test_typed_rows_are_not_sorted(spark, capsys):
     typed = classify.classify_rows(rows)
     typed.explain()
     assert "SortMergeJoin" not in capsys.readouterr().out and typed.count() == 4
+
+
+def test_link_rows_are_counted_before_anything_is_sorted(spark, capsys):
+    rows = spark.createDataFrame([("u", "h", "H2Y2009"), ("u", "h", "H1Y2010"), ("u", "h", "H1Y2010")], "url string, hed string, half string")
+    entries = dictionary.link_entries(rows)
+    entries.explain()
+    aggregates = [line for line in capsys.readouterr().out.splitlines() if "Aggregate(" in line]
+    assert "HashAggregate" in aggregates[-1]
+    assert [tuple(r) for r in entries.collect()] == [("u", "h", "H2Y2009", 3)]
